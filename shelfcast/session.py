@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 # Session settings the jobs are tuned for.  Shuffle partitions are sized by the
 # caller; AQE coalesces small shuffles and splits skewed join partitions at run
 # time, and joins keyed by a superset of an existing series partitioning reuse
-# it instead of shuffling again.
+# it instead of shuffling again.  Streaming state (deduplicated receipt ids,
+# running totals) lives in RocksDB, so it may outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
