@@ -1,0 +1,127 @@
+"""Day-by-day boosting forecast that feeds each prediction back into the features.
+
+The booster is trained as for the direct forecast.  Each series then starts
+from its last 28 known values before the test window (and the month-to-date
+sum of its last known day) and steps through the window one day at a time:
+the day's lags, rolling means and deviations and month-to-date come from
+that state, the day's calendar, price and codes from its feature row; the
+row is binned with the training edges, scored through the kept trees, and
+the prediction is appended to the state.
+
+The state is one row per series and is checkpointed to the shared folder
+after every day, so 28 steps keep a short lineage; every step is a few hash
+joins over that table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import Window
+
+from shelfcast.functions.exprs import SERIES, broadcast_if_small
+from shelfcast.models.boosting import MODEL_INPUTS, TweedieBooster, apply_bins, score_rows
+
+HISTORY = 28
+LAGS = (1, 7, 14, 28)
+ROLLING = (7, 28)
+
+
+def _mean(xs: Column) -> Column:
+    return F.aggregate(xs, F.lit(0.0), lambda a, v: a + v) / F.size(xs)
+
+
+def _sample_sd(xs: Column) -> Column:
+    m = _mean(xs)
+    ss = F.aggregate(xs, F.lit(0.0), lambda a, v: a + (v - m) * (v - m))
+    return F.sqrt(ss / (F.size(xs) - 1))
+
+
+def state_features(tail: Column, mtd: Column, same_month: Column) -> list[Column]:
+    """The recursive model inputs of a day from the previous ``HISTORY`` values (oldest first)."""
+    cols = [F.element_at(tail, HISTORY + 1 - k).alias(f"sales_lag_{k}") for k in LAGS]
+    for k in ROLLING:
+        cols.append(_mean(F.slice(tail, HISTORY - k + 1, k)).alias(f"rolling_avg_{k}"))
+    for k in ROLLING:
+        cols.append(_sample_sd(F.slice(tail, HISTORY - k + 1, k)).alias(f"rolling_std_{k}"))
+    cols.append(F.when(same_month, mtd).otherwise(F.lit(0.0)).alias("month_to_date"))
+    return cols
+
+
+RECURSIVE_INPUTS = [f"sales_lag_{k}" for k in LAGS] + [f"rolling_avg_{k}" for k in ROLLING] + [
+    f"rolling_std_{k}" for k in ROLLING
+] + ["month_to_date"]
+
+
+def seed_state(history: DataFrame, first_test: DataFrame) -> DataFrame:
+    """Per series: last ``HISTORY`` sales before its first test day, the last day's month and month-to-date."""
+    rows = history.join(first_test, SERIES).where(F.col("date") < F.col("_first"))
+    rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("date").desc()))
+    tail = rows.withColumn("_r", rank).where(F.col("_r") <= HISTORY)
+    last = tail.where(F.col("_r") == 1).select(*SERIES, F.year("date").alias("_y"), F.month("date").alias("_m"))
+    month_rows = rows.join(last, SERIES).where((F.year("date") == F.col("_y")) & (F.month("date") == F.col("_m")))
+    mtd = month_rows.groupBy(*SERIES).agg(F.sum(F.col("sales").cast("double")).alias("mtd"))
+    grouped = tail.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("date", F.col("sales").cast("double").alias("v")))).alias("_p"))
+    return (
+        grouped.where(F.size("_p") == HISTORY)
+        .select(*SERIES, F.transform("_p", lambda p: p["v"]).alias("tail"))
+        .join(last, SERIES)
+        .join(mtd, SERIES, "left")
+        .select(
+            *SERIES,
+            "tail",
+            F.coalesce(F.col("mtd"), F.lit(0.0)).alias("mtd"),
+            (F.col("_y") * 100 + F.col("_m")).alias("ym"),
+            F.array().cast("array<struct<date:date,actual:double,pred:double>>").alias("out"),
+        )
+    )
+
+
+def forecast(
+    booster: TweedieBooster,
+    test_rows: DataFrame,
+    history: DataFrame,
+    edges: DataFrame,
+    label: str = "boosting_recursive",
+) -> DataFrame:
+    """Recursive forecasts of every test row of every series with enough history.
+
+    ``test_rows``: keyed model-matrix rows (``gk``) of the test window;
+    ``history``: long (series, date, sales) rows; ``edges``: the training bin
+    edges per group key.
+    """
+    spark = test_rows.sparkSession
+    gids = broadcast_if_small(spark.createDataFrame([(k, i) for i, k in enumerate(booster.keys)], "gk string, gid int"))
+    step = F.row_number().over(Window.partitionBy(*SERIES).orderBy("date"))
+    days = test_rows.withColumn("_t", step).persist()
+    horizon = days.agg(F.max("_t")).first()[0] or 0
+    first = days.where(F.col("_t") == 1).select(*SERIES, F.col("date").alias("_first"))
+    state = seed_state(history, first).checkpoint(eager=True)
+    statics = [c for c in MODEL_INPUTS if c not in RECURSIVE_INPUTS]
+    for t in range(1, horizon + 1):
+        day = days.where(F.col("_t") == t).select(*SERIES, "date", "gk", F.col("sales").cast("double").alias("_actual"), *statics)
+        ym = F.year("date") * 100 + F.month("date")
+        joined = day.join(state, SERIES).select(
+            *day.columns, "tail", "mtd", "ym", "out", *state_features(F.col("tail"), F.col("mtd"), ym == F.col("ym"))
+        )
+        binned = apply_bins(joined, edges, MODEL_INPUTS).join(gids, "gk")
+        scored = score_rows(booster, binned, SERIES)
+        pred = F.exp(F.col("score"))
+        moved = scored.select(
+            *SERIES,
+            F.concat(F.slice("tail", 2, HISTORY - 1), F.array(pred)).alias("tail"),
+            (F.col("month_to_date") + pred).alias("mtd"),
+            ym.alias("ym"),
+            F.concat("out", F.array(F.struct(F.col("date"), F.col("_actual").alias("actual"), pred.alias("pred")))).alias("out"),
+        )
+        # Series without a row on this day keep their state.
+        waiting = state.join(day.select(*SERIES), SERIES, "left_anti")
+        state = moved.unionByName(waiting).checkpoint(eager=True)
+    days.unpersist()
+    return state.select(*SERIES, F.explode("out").alias("_o")).select(
+        F.lit(label).alias("model"),
+        F.col("_o.date").alias("date"),
+        *SERIES,
+        F.col("_o.actual").alias("actual_sales"),
+        F.greatest(F.lit(0.0), F.col("_o.pred")).alias("predicted_sales"),
+    )

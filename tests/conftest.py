@@ -27,6 +27,7 @@ def spark():
         "local[8]",
         app_name="shelfcast-tests",
         shuffle_partitions=8,
+        driver_memory="6g",
         extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="shelfcast-tests-")},
     )
     yield session
