@@ -27,6 +27,9 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Iterative jobs (boosting rounds, daily recursion steps) run thousands of
+    # small queries; keep only the latest execution records on the driver.
+    "spark.sql.ui.retainedExecutions": "50",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
