@@ -12,6 +12,7 @@ import hashlib
 import os
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -174,7 +175,7 @@ class Spellings:
         lengths = self.lengths[ids]
         text = memoryview(take_spans(self.data, self.starts[ids], lengths))
         ends = np.concatenate([[0], np.cumsum(lengths)])[bounds].tolist()
-        return [text[a + 1 : b] if b > a else text[:0] for a, b in zip(ends, ends[1:], strict=False)]
+        return [text[a + 1 : b] if b > a else text[:0] for a, b in pairwise(ends)]
 
 
 @lru_cache(maxsize=2)

@@ -119,13 +119,14 @@ def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str
 
 
 def mix_documents(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed corpus in reading order: whole documents, once for each time they are taken.
+    """The mixed corpus: whole documents, once for each time they are taken.
 
-    ``docs`` must not repeat ids. Columns are those of ``docs``.
+    Documents are dealt out by id, and each partition is in the order of virtual time, so every file of the
+    result is a mix of its own. ``docs`` must not repeat ids. Columns are those of ``docs``.
     """
     taken = mix_sizes(docs, plan, id_column, text, source).select(F.col("id").alias("_mixed_id"), F.explode("times").alias("_mixed_time"))
     mixed = docs.join(taken, F.col(id_column) == F.col("_mixed_id"))
-    return mixed.orderBy("_mixed_time", "_mixed_id").drop("_mixed_id", "_mixed_time")
+    return mixed.sortWithinPartitions("_mixed_time").drop("_mixed_id", "_mixed_time")
 
 
 def mixed_document_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ documents. A score is a sparse dot product over the whole text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> np.
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 grams, bounds = hashed_grams(chunk)
-                out = [np.unique(grams[a:b], return_counts=True) for a, b in zip(bounds, bounds[1:], strict=False)]
+                out = [np.unique(grams[a:b], return_counts=True) for a, b in pairwise(bounds)]
                 columns = [batch.column(i).slice(chunk.first, len(chunk)) for i in (0, 2)]
                 at = pa.array([o[0].astype(np.int32) for o in out], pa.list_(pa.int32()))
                 values = pa.array([(o[1] / np.sqrt(max(1, o[1].sum()))).astype(np.float32) for o in out], pa.list_(pa.float32()))

@@ -31,8 +31,11 @@ def shingles(texts: Texts, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 def sums_by_run(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of each values[bounds[i]:bounds[i + 1]]."""
-    total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    total = np.zeros(len(bounds) - 1, values.dtype)
+    filled = bounds[1:] > bounds[:-1]
+    if filled.any():
+        total[filled] = np.add.reduceat(values, bounds[:-1][filled])
+    return total
 
 
 def _counted(values: np.ndarray, bounds: np.ndarray, weighted: bool) -> tuple[np.ndarray, np.ndarray]:
