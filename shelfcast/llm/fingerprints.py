@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import documents
 from shelfcast.llm.linking import near_copy_classes
+from shelfcast.llm.ranges import range_starts, with_range
 from shelfcast.llm.shingles import shingles
 from shelfcast.llm.words import chunks, mix
 
@@ -55,16 +55,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
 
     Adds ``range`` and ``guest``, which is true for the copy. The last range ends with the first row.
     """
-    partitions = max(2, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shares = [i / partitions for i in range(partitions)]
-    found = docs.agg(F.percentile_approx("doc_id", shares, 100 * partitions).alias("p"), F.min("doc_id").alias("low")).first()
-    starts = sorted({found["low"], *(found["p"] or [])} - {None})
-    splits = [-float("inf"), *map(float, starts[1:]), float("inf")]
-    if len(starts) > 1:
-        ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="range").transform(docs.withColumn("_id", F.col("doc_id").cast("double")))
-        ranged = ranged.withColumn("range", F.col("range").cast("int")).drop("_id")
-    else:
-        ranged = docs.withColumn("range", F.lit(0))
+    starts = range_starts(docs, "doc_id")
+    ranged = with_range(docs, starts, "doc_id")
     first = F.col("doc_id") == F.element_at(F.array(*map(F.lit, starts or [0])), F.col("range") + 1)
     own = F.struct(F.col("range"), F.lit(False).alias("guest"))
     guest = F.struct(F.pmod(F.col("range") - 1, F.lit(max(1, len(starts)))).alias("range"), F.lit(True).alias("guest"))

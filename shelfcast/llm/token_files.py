@@ -1,10 +1,9 @@
-"""Token-id files: every document's ids in a compact byte-aligned form.
+"""Token-id files: the ids of all documents in a compact byte-aligned form.
 
-Ids are replaced by their frequency rank over the whole corpus, so that common tokens take one byte.
-Each document holds control bytes (the byte lengths of four values each, two bits a value) and, apart
-from them, the values' bytes; a 256-row table turns control bytes into lengths when reading. Files are
-Parquet folders: ``ids`` with one row per document in ascending document id, ``ranks`` with the id of
-each rank.
+Documents follow each other in blocks. A block replaces ids by their frequency rank within the block, so
+that common tokens take one byte, and holds control bytes (the byte lengths of four values each, two bits a
+value) apart from the values' bytes; a 256-row table turns control bytes into lengths when reading. Files
+are Parquet with a block per row, in ascending order of document ids, so each block is read on its own.
 """
 
 from __future__ import annotations
@@ -17,28 +16,32 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from shelfcast.llm.bpe import CHUNK_BYTES, default_vocabulary
 from shelfcast.llm.coding import TextCoder
-from shelfcast.llm.frames import add_columns, checkpointed, documents
-from shelfcast.llm.pieces import Pieces, load_vocabulary
-from shelfcast.llm.words import chunks, take_spans
+from shelfcast.llm.frames import add_columns, documents
+from shelfcast.llm.pieces import Pieces, load_vocabulary, special_tokens
+from shelfcast.llm.ranges import range_starts, with_range
+from shelfcast.llm.words import chunks
 from shelfcast.session import work_dir
 
 END_ID = 1
-# Words of letters up to here are encoded many at a time, others one by one.
+# Pieces of letters up to here are encoded many at a time, rarer ones one by one.
 LAST_COMMON_LETTER = "ɏ"
-PACKED_WORDS = 256
+PACKED_PIECES = 256
+REMEMBERED_PIECES = 300_000
+# A block ends with the document that brings it to so many ids.
+BLOCK_IDS = 1 << 20
 # Lengths of the four values that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
 class LibraryWords:
-    """Encodes lists of words with the tokenizers library."""
+    """Encodes lists of words with the tokenizers library, each distinct piece once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -51,31 +54,34 @@ class LibraryWords:
         vocabulary = load_vocabulary(path)["model"]["vocab"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _one_by_one(self, words: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
-
-    def _packed(self, words: list[str]) -> list[np.ndarray]:
-        """Encode words as one text, and cut the ids where each word's last piece ends."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        last = np.cumsum([len(self.pieces(w)) for w in words])
-        if len(ends) != last[-1]:
-            return self._one_by_one(words)
-        return np.split(ids, np.concatenate([[0], ends])[last[:-1]])
+        self.known: dict[str, list[int]] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Plain ASCII pieces need the library's merges only, others its whole way from text to ids."""
+        merge = self.tokenizer.model.tokenize
+        packed, single = [], []
+        for piece in pieces:
+            if piece in self.pieces.special:
+                self.known[piece] = [self.pieces.special[piece]]
+            elif piece.isascii() and piece.isprintable():
+                self.known[piece] = [token.id for token in merge(piece)]
+            else:
+                (packed if piece.isalpha() and max(piece) <= LAST_COMMON_LETTER else single).append(piece)
+        for first in range(0, len(packed), PACKED_PIECES):
+            some = packed[first : first + PACKED_PIECES]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            self.known.update(zip(some, (part.tolist() for part in np.split(ids, ends[:-1])), strict=True))
+        found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        self.known.update(zip(single, (e.ids for e in found), strict=True))
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(words)
-        common = [i for i, w in enumerate(words) if max(w) <= LAST_COMMON_LETTER and "<|" not in w]
-        for first in range(0, len(common), PACKED_WORDS):
-            some = common[first : first + PACKED_WORDS]
-            for i, found in zip(some, self._packed([words[i] for i in some]), strict=True):
-                ids[i] = found
-        rare = sorted({*range(len(words))} - {*common})
-        for i, found in zip(rare, self._one_by_one([words[i] for i in rare]), strict=True):
-            ids[i] = found
-        return np.concatenate(ids), np.array([len(i) for i in ids], np.int64)
+        cut = [self.pieces(w) for w in words]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        self._learn(list({p for c in cut for p in c if p not in self.known}))
+        ids = [[i for p in c for i in self.known[p]] for c in cut]
+        return np.array([i for word in ids for i in word], np.uint32), np.array([len(i) for i in ids], np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -83,81 +89,45 @@ def library_coder(path: str) -> TextCoder:
     return TextCoder(LibraryWords(path))
 
 
-def _little(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values, "<u4")
-
+def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of values."""
+    lengths = 1 + (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
+    data = np.ascontiguousarray(ranks, "<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
+    slots = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
+    slots[: len(ranks)] = lengths - 1
+    return (slots.reshape(-1, 4) * np.array([1, 4, 16, 64], np.uint8)).sum(axis=1, dtype=np.uint8), data
 
-def pack(ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Control bytes and data bytes of all runs, and the bounds of each run's control and data bytes."""
-    lengths = 1 + (ranks >= 1 << 8).astype(np.int64) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    data = _little(ranks).view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    counts = np.diff(bounds)
-    control_bounds = np.concatenate([[0], np.cumsum((counts + 3) // 4)])
-    slots = np.zeros(4 * control_bounds[-1], np.uint8)
-    slots[np.arange(len(ranks)) + np.repeat(4 * control_bounds[:-1] - bounds[:-1], counts)] = lengths - 1
-    control = (slots.reshape(-1, 4) * np.array([1, 4, 16, 64], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control, data, control_bounds, np.concatenate([[0], np.cumsum(lengths)])[bounds]
 
-
-def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ranks of consecutive runs, given how many values each run has."""
-    slots = (counts + 3) // 4 * 4
-    used = take_spans(np.arange(slots.sum()), np.cumsum(slots) - slots, counts)
-    lengths = LENGTHS[control].ravel()[used]
+def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` values of control and data bytes."""
+    lengths = LENGTHS[control].ravel()[:count]
     at = np.cumsum(lengths) - lengths
     padded = np.concatenate([data, np.zeros(4, np.uint8)])
-    ranks = np.zeros(len(lengths), np.uint32)
+    ranks = np.zeros(count, np.uint32)
     for byte in range(4):
-        more = lengths > byte
-        if more.any():
-            ranks |= np.where(more, padded[at + byte], 0).astype(np.uint32) << np.uint32(8 * byte)
+        more = np.flatnonzero(lengths > byte)
+        ranks[more] |= padded[at[more] + byte].astype(np.uint32) << np.uint32(8 * byte)
     return ranks
 
 
-def _binary(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(
-        pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(flat))]
-    )
-
-
-def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a binary column without nulls, and where each value begins."""
-    column = column.cast(pa.large_binary())
-    _, offsets, data = column.buffers()
-    where = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    every = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-    return every[where[0] : where[-1]], where - where[0]
-
-
-def _encoded(docs: DataFrame, vocabulary: str, id_column: str, text: str) -> DataFrame:
-    """Document id and the ids of its text with the end id, as little-endian 32-bit values."""
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        out = []
-        for chunk in chunks(batch.column(1), CHUNK_BYTES):
-            ids, bounds = library_coder(vocabulary).encode(chunk)
-            ids = np.insert(ids, bounds[1:], END_ID)
-            out.append(_binary(_little(ids).view(np.uint8), 4 * (bounds + np.arange(len(bounds)))))
-        return [pa.concat_arrays(out)]
-
-    return add_columns(docs.select(id_column, text), [StructField("encoded", BinaryType())], compute).drop(text)
+def pack_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The ids of a block by rank (32-bit little-endian), control bytes and data bytes."""
+    uses = np.bincount(ids)
+    by_rank = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
+    rank_of = np.zeros(len(uses), np.uint32)
+    rank_of[by_rank] = np.arange(len(by_rank))
+    control, data = pack(rank_of[ids])
+    return by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
-def _frequencies(encoded: DataFrame, size: int) -> np.ndarray:
-    """How often each id occurs; the driver gets one row per id of the vocabulary."""
+def unpack_block(by_rank: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(by_rank, "<u4")[unpack(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), count)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += np.bincount(_bytes(batch.column(0))[0].view("<u4"), minlength=size)
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(total[ids])], ["id", "uses"])
 
-    rows = encoded.select("encoded").mapInArrow(count, "id int, uses long").groupBy("id").agg(F.sum("uses").alias("uses"))
-    found = rows.toPandas()
-    total = np.zeros(size, np.int64)
-    total[found["id"].to_numpy(np.int64)] = found["uses"]
-    return total
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column of values[bounds[i]:bounds[i + 1]]."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, id_column: str = "doc_id", text: str = "text") -> None:
@@ -166,33 +136,44 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, id_column: st
     Each document's ids end with ``END_ID``; a null or empty text has only that one. Rows that repeat an
     id are all written, side by side. Other columns are not written. The folder must not exist yet.
     """
-    spark = docs.sparkSession
-    encoded = checkpointed(_encoded(docs, vocabulary, id_column, text))
-    size = 1 + max([*load_vocabulary(vocabulary)["model"]["vocab"].values(), END_ID, *(t["id"] for t in load_vocabulary(vocabulary)["added_tokens"])])
-    by_rank = np.argsort(-_frequencies(encoded, size), kind="stable")
-    rank_of = np.empty(size, np.uint32)
-    rank_of[by_rank] = np.arange(size)
+    narrow = max(t for t in (*load_vocabulary(vocabulary)["model"]["vocab"].values(), *special_tokens(vocabulary).values(), END_ID)) < 1 << 16
+    kind = np.dtype("<u2" if narrow else "<u4")
+
+    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
+        out = []
+        for chunk in chunks(batch.column(1), CHUNK_BYTES):
+            ids, bounds = library_coder(vocabulary).encode(chunk)
+            out.append(_binary(np.insert(ids, bounds[1:], END_ID).astype(kind), bounds + np.arange(len(bounds))))
+        return [pa.concat_arrays(out)]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
+        written, part, held, names, size = 0, None, [], [], 0
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, where = _bytes(batch.column(1))
-            bounds = where // 4
-            control, data, control_bounds, data_bounds = pack(rank_of[ids.view("<u4")], bounds)
-            part = pa.array(np.full(batch.num_rows, TaskContext.get().partitionId(), np.int32))
-            counts = [pa.array(written + bounds[:-1]), pa.array(np.diff(bounds))]
-            written += int(bounds[-1])
-            columns = [batch.column(0), part, *counts, _binary(control, control_bounds), _binary(data, data_bounds)]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
-
-    fields = [("part", IntegerType()), ("offset", LongType()), ("n_tokens", LongType()), ("control", BinaryType()), ("data", BinaryType())]
-    schema = StructType([StructField("id", docs.schema[id_column].dataType), *(StructField(*f) for f in fields)])
-    ordered = encoded.repartitionByRange(id_column).sortWithinPartitions(id_column, "encoded")
-    ordered.mapInArrow(write, schema).write.option("compression", "none").parquet(f"{path}/ids")
-    ranks = [(rank, int(number)) for rank, number in enumerate(by_rank)]
-    spark.createDataFrame(ranks, "rank int, id int").coalesce(1).write.parquet(f"{path}/ranks")
+            for number, ids, place in zip(*(batch.column(i).to_pylist() for i in (0, 2, 1)), strict=True):
+                if held and (place != part or size >= BLOCK_IDS):
+                    yield block(part, written, names, held)
+                    written, held, names, size = written + size, [], [], 0
+                if place != part:
+                    part, written = place, 0
+                held.append(np.frombuffer(ids, kind))
+                names.append(number)
+                size += len(held[-1])
+        if held:
+            yield block(part, written, names, held)
+
+    def block(part: int, offset: int, names: list, held: list[np.ndarray]) -> pa.RecordBatch:
+        counts = [len(h) for h in held]
+        values = [part, offset, sum(counts), names, counts, *pack_block(np.concatenate(held))]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, columns, strict=True)], schema=columns)
+
+    id_type = docs.schema[id_column].dataType.simpleString()
+    schema = f"part int, offset long, n_ids long, ids array<{id_type}>, counts array<long>, by_rank binary, control binary, data binary"
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    starts = range_starts(docs, id_column)
+    ranged = with_range(docs.select(id_column, text), starts, id_column).select(id_column, text, "range")
+    encoded = add_columns(ranged, [StructField("encoded", BinaryType())], encode).select(id_column, "range", "encoded")
+    ordered = encoded.repartitionById(max(1, len(starts)), F.col("range")).sortWithinPartitions("range", id_column, "encoded")
+    ordered.mapInArrow(write, schema).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -200,23 +181,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit values.
     """
-    stored = spark.read.parquet(f"{path}/ids")
-    ranks = spark.read.parquet(f"{path}/ranks").toPandas().sort_values("rank")
-    by_rank = ranks["id"].to_numpy(np.uint32)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        counts = batch.column(names.index("n_tokens")).to_numpy()
-        control, data = (_bytes(batch.column(names.index(c)))[0] for c in ("control", "data"))
-        ids = by_rank[unpack(control, data, counts)]
-        return [_binary(_little(ids).view(np.uint8), 4 * np.concatenate([[0], np.cumsum(counts)]))]
-
-    names = stored.columns
-    # One row per file: where its first document starts.
-    ends = stored.groupBy("part").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("ids"))
-    before = F.coalesce(F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    first = ends.select("part", before.alias("first"))
-    decoded = add_columns(stored, [StructField("token_ids", BinaryType())], compute)
-    return decoded.join(first, "part").select("id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "token_ids")
+    blocks = spark.read.parquet(path)
+    # One row per range of ids: where its first document starts.
+    ends = blocks.groupBy("part").agg(F.max(F.col("offset") + F.col("n_ids")).alias("n_ids"))
+    before = F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    first = ends.select("part", F.coalesce(before, F.lit(0)).alias("first"))
+    placed = blocks.join(first, "part").withColumn("start", F.col("first") + F.col("offset"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                start, n_ids, counts, by_rank, control, data = (batch.column(c)[i].as_py() for c in range(1, 7))
+                ids = unpack_block(by_rank, control, data, n_ids)
+                bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+                columns = [batch.column(0)[i].values, pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), _binary(ids, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "token_ids"])
+
+    id_type = blocks.schema["ids"].dataType.elementType.simpleString()
+    rows = placed.select("ids", "start", "n_ids", "counts", "by_rank", "control", "data")
+    return rows.mapInArrow(read, f"id {id_type}, start long, n_tokens long, token_ids binary")
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
