@@ -76,7 +76,7 @@ class Network:
         return raised / raised.sum(axis=1, keepdims=True)
 
 
-def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], passes: int = 12, batch: int = 64) -> Network:
+def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], least_steps: int = 1800, batch: int = 64) -> Network:
     """Fit the network with Adam on windows and the numbers of their languages."""
     random = np.random.default_rng(0)
     total = sum(FILTERS.values())
@@ -94,7 +94,7 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], passes:
     )
     weights = [net.embedding, net.filters, net.bias, net.output, net.output_bias]
     means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(passes):
+    while step < least_steps:
         order = random.permutation(len(windows))
         for some in np.array_split(order, max(1, len(order) // batch)):
             x, n = windows[some], np.arange(len(some))
