@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Keys of one sales series.
@@ -75,13 +75,3 @@ def rmse_expr(actual: str = "actual_sales", predicted: str = "predicted_sales")
     err = F.when(a.isNotNull() & p.isNotNull(), a - p)
     return F.sqrt(F.avg(err * err))
 
-
-# Row bound under which a side table is broadcast instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it: a side table whose size is not
-    fixed by the schema (codes per store, per-model means) is shipped to every
-    task only when it is proven small, and joined by shuffle otherwise."""
-    return F.broadcast(df) if df.count() <= max_rows else df

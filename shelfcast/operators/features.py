@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from shelfcast.functions.exprs import SERIES, broadcast_if_small
+from shelfcast.functions.exprs import SERIES
 
 LAGS = (1, 7, 14, 28)
 ROLLING = (7, 28)
@@ -153,7 +153,7 @@ def model_matrix(features: DataFrame) -> DataFrame:
     and flagged; the leak-free month-to-date (0 where null) replaces the one
     that includes the current day.  The code tables hold one row per distinct
     (store, value): the item codes meet the series-clustered rows with a small
-    shuffle, the event codes are broadcast once their size is checked.
+    shuffle, and Spark broadcasts the event codes where their size in bytes allows.
     """
     rows = features.withColumn("_event", F.coalesce(F.col("event_name_1"), F.lit("None")))
     items = _store_codes(rows.select("store_id", "item_id"), "item_id").withColumnRenamed("code", "item_code")
@@ -162,7 +162,7 @@ def model_matrix(features: DataFrame) -> DataFrame:
     out = (
         rows.withColumn("_mean_price", series_price)
         .join(items, ["store_id", "item_id"])
-        .join(broadcast_if_small(events), ["store_id", "_event"])
+        .join(events, ["store_id", "_event"])
         .select(
             "*",
             F.coalesce(F.col("sell_price"), F.col("_mean_price"), F.lit(0.0)).alias("price"),
@@ -184,8 +184,7 @@ def validation_split(df: DataFrame, test_days: int = 28, valid_days: int = 28) -
     """Add ``split`` per store: test window, the validation window before it, train.
 
     The store's latest date comes from a grouped aggregate (one small row per
-    store) broadcast back after a size check, so the rows keep their series
-    layout and no task ever holds a whole store.
+    store) joined back, so no task ever holds a whole store.
     """
     last = df.groupBy("store_id").agg(F.max("date").alias("_last"))
     s = F.date_sub(F.col("_last"), test_days)
@@ -194,7 +193,7 @@ def validation_split(df: DataFrame, test_days: int = 28, valid_days: int = 28) -
         .when(F.col("date") > F.date_sub(s, valid_days), "valid")
         .otherwise("train")
     )
-    return df.join(broadcast_if_small(last), "store_id").withColumn("split", split).drop("_last")
+    return df.join(last, "store_id").withColumn("split", split).drop("_last")
 
 
 NUMERIC_FEATURES = [

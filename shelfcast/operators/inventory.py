@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from shelfcast.functions.exprs import SERIES, broadcast_if_small, hashed_standard_normal
+from shelfcast.functions.exprs import SERIES, hashed_standard_normal
 
 # One-sided 95 % service level of the policy.
 SERVICE_Z = 1.645
@@ -32,7 +32,7 @@ def naive_demand(forecasts: DataFrame) -> DataFrame:
     means = forecasts.groupBy("model").agg(F.avg("actual_sales").alias("_model_mean"))
     return (
         forecasts.withColumn("_prev", F.lag("actual_sales").over(by_series))
-        .join(broadcast_if_small(means), "model", "left")
+        .join(means, "model", "left")
         .withColumn("naive", F.coalesce(F.col("_prev"), F.col("_model_mean")))
         .drop("_prev", "_model_mean")
     )

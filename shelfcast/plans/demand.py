@@ -352,8 +352,8 @@ def csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the price table as headered CSV and read it back with its schema."""
     prices = tables.read_sell_prices(spark, base)
     root = store.table_root(spark, "sell_prices_csv")
-    path = store.publish(prices, root, fmt="csv", options={"header": "true"})
-    return spark.read.schema(tables.SELL_PRICES_SCHEMA).option("header", "true").option("mode", "FAILFAST").csv(path)
+    path = store.publish(prices, root, fmt="csv", options=store.EXACT_CSV)
+    return spark.read.schema(tables.SELL_PRICES_SCHEMA).options(**store.EXACT_CSV).option("mode", "FAILFAST").csv(path)
 
 
 SAMPLE_ITEMS_SQL = """

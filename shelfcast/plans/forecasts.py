@@ -188,7 +188,8 @@ def submission_file(spark: SparkSession, base: str, model: str = "boosting") ->
 
     Fails when a series has two different forecasts for one day.
     """
-    out = submission.submission(boosting_forecast(spark, base, model), tables.read_template(spark, base))
+    rows = tables.read_forecast_rows(spark, base).where(F.col("model") == F.lit(model))
+    out = submission.submission(rows, tables.read_template(spark, base))
     root = store.table_root(spark, "submission")
     path = store.publish(out.coalesce(1), root, fmt="csv", options={"header": "true"})
     schema = tables.TEMPLATE_SCHEMA

@@ -17,6 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.session import work_dir
 
 
+# Writes and reads every text as it is: white space, quotes and line breaks included.
+EXACT_CSV = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+}
+
+
 def table_root(spark: SparkSession, name: str) -> str:
     """Folder of a published table under the shared work folder."""
     return f"{work_dir(spark)}/tables/{name}"
