@@ -46,7 +46,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id, size): documents whose sets of shingles overlap by 0.8 or more share a class."""
-    sign = lambda found, bounds: min_signatures(found, bounds, 64)
+    sign = lambda found, bounds: min_signatures(found, bounds, 64)
     return near_copy_classes(docs, sign, weighted=False, id_column=id_column, text=text)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast.session import work_dir
 
+# Rows worked on at a time, whatever the size of Spark's batches.
+ROWS = 500
+
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The documents table of a data folder, only the named columns (all when none is named)."""
@@ -41,7 +44,8 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(i) for i in kept] + list(compute(batch)), names)
+            for first in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(first, ROWS)
+                yield pa.RecordBatch.from_arrays([rows.column(i) for i in kept] + list(compute(rows)), names)
 
     return df.mapInArrow(run, schema)

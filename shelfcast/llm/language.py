@@ -146,8 +146,8 @@ def learn_languages(labelled: DataFrame, size: int = SAMPLE) -> Network | None:
     return train(np.frombuffer(b"".join(found["window"]), np.uint8).reshape(-1, WINDOW), numbers, languages)
 
 
-def identify_languages(docs: DataFrame, network: Network | None, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1, the mean share of that language over the whole text).
+def identify_languages(docs: DataFrame, network: Network | None, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and a score (0 to 1, the mean share of that language over the whole text).
 
     A text that is null or has no letter gets ``und`` and 0. Columns of these names are replaced.
     """
@@ -155,10 +155,10 @@ def identify_languages(docs: DataFrame, network: Network | None, text: str = "te
     where, last = docs.columns.index(text), len(docs.columns)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        names, scores = [], []
+        found, scores = [], []
         for chunk in chunks(batch.column(where)):
             if network is None:
-                names += [UNKNOWN] * len(chunk)
+                found += [UNKNOWN] * len(chunk)
                 scores.append(np.zeros(len(chunk)))
                 continue
             windows, of = cut_windows(chunk.data, chunk.offsets)
@@ -169,12 +169,12 @@ def identify_languages(docs: DataFrame, network: Network | None, text: str = "te
                 at = some[first : first + 128]
                 np.add.at(shares, of[at], network.probabilities(windows[at]) * letters[at, None])
             shares /= np.maximum(np.bincount(of, letters, len(chunk)), 1)[:, None]
-            names += [network.languages[i] for i in shares.argmax(axis=1)]
+            found += [network.languages[i] for i in shares.argmax(axis=1)]
             scores.append(np.minimum(shares.max(axis=1), 1.0))
         known = batch.column(last)
-        return [pa.compute.if_else(known, pa.array(names), UNKNOWN), pa.compute.if_else(known, pa.array(np.concatenate(scores)), 0.0)]
+        return [pa.compute.if_else(known, pa.array(found), UNKNOWN), pa.compute.if_else(known, pa.array(np.concatenate(scores)), 0.0)]
 
-    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    fields = [StructField(names[0], StringType()), StructField(names[1], DoubleType())]
     return add_columns(lettered, fields, compute).drop("_lettered")
 
 
@@ -184,8 +184,8 @@ def in_known_language(docs: DataFrame, least: float = 0.4) -> DataFrame:
     Learns from the documents' own ``lang`` column; columns and texts stay as they are.
     """
     network = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("label")))
-    found = identify_languages(docs.select("*", F.col("text").alias("_text")), network, "_text").drop("_text")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
+    found = identify_languages(docs, network, names=("_found", "_share"))
+    return found.where((F.col("_found") != UNKNOWN) & (F.col("_share") >= least)).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

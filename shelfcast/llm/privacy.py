@@ -8,6 +8,8 @@ Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL))
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed only once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _keyed(key: str, *parts: Column) -> Column:
     """64 hexadecimal digits that depend on the key and all parts."""
     return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
@@ -45,10 +52,10 @@ def permute_signs(value: Column, key: str) -> Column:
     def shifted(half: Column, other: Column, turn: Column) -> Column:
         stream = F.concat(_keyed(key, turn, F.lit("a"), other), _keyed(key, turn, F.lit("b"), other))
 
-        def shift(sign: Column, i: Column) -> Column:
+        def shift(stream: Column, sign: Column, i: Column) -> Column:
             code = F.ascii(sign)
             step = F.conv(F.substring(stream, (i % 60) * 2 + 1, F.lit(4)), 16, 10).cast("int")
-            turned = lambda first, size: F.char(first + (code - first + step) % size)
+            turned = lambda first, size: F.char(first + (code - first + step) % size)
             return (
                 F.when(code.between(48, 57), turned(48, 10))
                 .when(code.between(97, 122), turned(97, 26))
@@ -56,7 +63,7 @@ def permute_signs(value: Column, key: str) -> Column:
                 .otherwise(sign)
             )
 
-        return F.array_join(F.transform(F.split(half, ""), shift), "")
+        return _with(stream, lambda s: F.array_join(F.transform(F.split(half, ""), lambda sign, i: shift(s, sign, i)), ""))
 
     middle = F.floor(F.length(value) / 2).cast("int")
     halves = F.struct(F.substring(value, F.lit(1), middle).alias("left"), F.substring(value, middle + 1, F.length(value)).alias("right"))
@@ -88,11 +95,11 @@ def _digits(value: Column) -> Column:
 def _refill(value: Column, digits: Column) -> Column:
     """Write new digits in the places of a value's digits."""
 
-    def place(sign: Column, i: Column) -> Column:
+    def place(digits: Column, sign: Column, i: Column) -> Column:
         nth = F.length(_digits(F.substring(value, F.lit(1), i + 1)))
         return F.when(sign.between("0", "9"), F.substring(digits, nth, F.lit(1))).otherwise(sign)
 
-    return F.array_join(F.transform(F.split(value, ""), place), "")
+    return _with(digits, lambda d: F.array_join(F.transform(F.split(value, ""), lambda sign, i: place(d, sign, i)), ""))
 
 
 def check_digit(digits: Column) -> Column:
@@ -110,20 +117,20 @@ def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays as it is."""
     digits = _digits(found)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    hidden = permute_signs(body, key)
-    card = F.when(F.right(digits, F.lit(1)) == check_digit(body), _refill(found, F.concat(hidden, check_digit(hidden)))).otherwise(found)
+    valid = F.right(digits, F.lit(1)) == _with(body, check_digit)
+    card = F.when(valid, _refill(found, _with(permute_signs(body, key), lambda hidden: F.concat(hidden, check_digit(hidden))))).otherwise(found)
     # The first digit of an international number belongs to the country code.
     kept = F.when(found.startswith("+"), 1).otherwise(0)
     phone = _refill(found, F.concat(F.substring(digits, F.lit(1), kept), permute_signs(F.substring(digits, kept + 1, F.length(digits)), key)))
     octets = F.split(found, r"\.")
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("long"))
-    moved = permute_number(number, 1 << 16, 1 << 16, key)
-    address = F.array_join(F.transform(F.array(*(F.lit(1 << s) for s in (24, 16, 8, 0))), lambda s: (F.floor(moved / s) % 256).cast("string")), ".")
+    written = lambda n: F.concat_ws(".", *((F.floor(n / (1 << s)) % 256).cast("string") for s in (24, 16, 8, 0)))
+    address = _with(permute_number(number, 1 << 16, 1 << 16, key), written)
     day = F.datediff(found.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
     date = F.when(day.between(0, YEARS * DAYS - 1), F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, YEARS, DAYS, key).cast("int")).cast("string"))
     suffix = F.substring_index(found, ".", -1)
     email = F.concat(permute_signs(F.substring(found, F.lit(1), F.length(found) - F.length(suffix) - 1), key), F.lit("."), suffix)
-    whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
+    whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(found.contains("@"), email)
         .when(whole(ADDRESS), address)

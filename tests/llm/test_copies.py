@@ -73,7 +73,7 @@ def test_vector_links(spark):
     found = {r.vec_id: r for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     usable = {i: np.float32(v).astype(float) for i, v, label in rows if label is not None and i not in (201, 202, 203, 205)}
     label = {r[0]: r[2] for r in rows}
-    cosine = lambda a, b: usable[a] @ usable[b] / np.linalg.norm(usable[a]) / np.linalg.norm(usable[b])
+    cosine = lambda a, b: usable[a] @ usable[b] / np.linalg.norm(usable[a]) / np.linalg.norm(usable[b])
     links = [(a, b) for a, b in combinations(usable, 2) if label[a] == label[b] and cosine(a, b) >= 0.98]
     counts = Counter(n for pair in links for n in pair)
     assert len(found) == len(rows)
