@@ -28,7 +28,7 @@ WORD_END = "</w>"
 NO_RANK = np.int32(2**31 - 1)
 # Longer pieces are merged one by one with a heap of ranks, as scans would take quadratic time.
 SCANNED_BYTES = 48
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def default_vocabulary() -> str:

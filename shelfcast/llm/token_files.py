@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfcast.llm.bpe import CHUNK_BYTES, default_vocabulary
 from shelfcast.llm.coding import TextCoder
@@ -206,9 +205,5 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back, and describe each document's ids."""
     path = f"{work_dir(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(documents(spark, folder), default_vocabulary(), path)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([zlib.crc32(ids.as_buffer()) for ids in batch.column(3)], pa.int64())]
-
-    digests = add_columns(read_token_files(spark, path), [StructField("ids_crc32", LongType())], compute)
+    digests = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("token_ids"))
     return digests.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
