@@ -25,6 +25,7 @@ EXACT_CSV = {
     "multiLine": "true",
     "lineSep": "\n",
     "escape": '"',
+    "nullValue": "\\N",  # apart from an empty text, which is written as ""
 }
 
 
