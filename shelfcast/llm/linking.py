@@ -3,7 +3,9 @@
 Texts with the same shingles are one node. Nodes that agree on a band of their signatures meet in a
 bucket, and the true overlap of their shingles decides about a link. No bucket is expanded into all its
 pairs: each node is first compared with one node per bucket. Most buckets then hold a single connected
-group and are done; in the others, only nodes of different groups are compared.
+group and are done. The nodes of the others are laid beside what most of their neighbours have in common:
+two nodes can only be close if both hold nearly all of it, or if they share a shingle beyond it. Only such
+pairs are compared, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from shelfcast.llm.words import chunks, mix
 
 SIMILARITY = 0.8
 BANDS = 16
+# So many texts at most show what a neighbourhood has in common. The choice affects speed, not results.
+SAMPLE = 64
 # Makes signatures: (shingle hashes, bounds by text) to one row of 64-bit values per text.
 Sign = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -113,6 +117,95 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _elements(content: pa.Scalar) -> np.ndarray:
+    """The shingles of a content, each with the number of equal ones before it: a set that stands for a multiset."""
+    values = np.frombuffer(content.as_buffer(), "<u4").astype(np.int64)
+    return values << 32 | np.arange(len(values)) - np.searchsorted(values, values)
+
+
+def _neighbourhoods(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(main, node, size, component): nodes of the buckets that hold several groups, by the largest of these."""
+    extents = groups.groupBy("component").agg(F.count("*").alias("extent"))
+    known = groups.join(extents, "component")
+    grouped = members.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = F.max(F.struct(F.coalesce("extent", F.lit(1)), "component"))["component"]
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), largest.alias("main"))
+    rows = grouped.join(mixed.where("low != high"), "bucket")
+    return rows.select("main", "node", "size", "component").distinct()
+
+
+def _common(near: DataFrame, contents: DataFrame) -> DataFrame:
+    """(main, common): the elements that most texts of a sample of each neighbourhood hold."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = _elements(batch.column(1)[row])
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[row], len(found)), pa.array(found)], ["main", "element"])
+
+    sample = near.groupBy("main", F.pmod(F.xxhash64("node"), F.lit(SAMPLE)).alias("place")).agg(F.min("node").alias("node"))
+    texts = sample.groupBy("main").agg(F.count("*").alias("texts"))
+    held = sample.join(contents, "node").select("main", "content").mapInArrow(split, "main long, element long")
+    counts = held.groupBy("main", "element").agg(F.count("*").alias("holders")).join(texts, "main")
+    return counts.where("2 * holders > texts").groupBy("main").agg(F.collect_list("element").alias("common"))
+
+
+def _beside_common(near: DataFrame, contents: DataFrame) -> DataFrame:
+    """``near`` with the number of common elements there are (n_common), those a node has (held), and its own ones beyond."""
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        n_common, held, beyond = [], [], []
+        for content, common in zip(batch.column(names.index("content")), batch.column(names.index("common")), strict=True):
+            found = _elements(content)
+            shared = common.values.to_numpy() if common.is_valid else found[:0]
+            extra = found[~np.isin(found, shared)]
+            n_common.append(len(shared))
+            held.append(len(found) - len(extra))
+            beyond.append(extra)
+        return [pa.array(n_common, pa.int64()), pa.array(held, pa.int64()), pa.array(beyond, pa.list_(pa.int64()))]
+
+    rows = near.join(contents, "node").join(_common(near, contents), "main", "left")
+    names = rows.columns
+    fields = [StructField("n_common", LongType()), StructField("held", LongType()), StructField("beyond", ArrayType(LongType()))]
+    return add_columns(rows, fields, compute).drop("content", "common")
+
+
+def _links_between(near: DataFrame, contents: DataFrame, weighted: bool, similarity: float) -> DataFrame:
+    """Links between nodes of one neighbourhood that belong to different groups."""
+    beside = checkpointed(_beside_common(near, contents))
+    closeness = F.col("held") / (F.col("size") + F.col("n_common") - F.col("held"))
+    centres = beside.groupBy("main").agg(F.max(F.struct(closeness, "node", "component")).alias("centre"))
+    centres = centres.select("main", F.col("centre.node").alias("centre"), F.col("centre.component").alias("inner"))
+    rows = beside.join(centres, "main")
+    outer = rows.where("component != inner").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    central = checkpointed(_linked(outer, contents, weighted, similarity))
+    settled = central.select(F.col("a").alias("node"), F.col("b").alias("centre"), F.lit(True).alias("settled"))
+    rows = rows.join(settled, ["node", "centre"], "left").withColumn("component", F.when(F.col("settled"), F.col("inner")).otherwise(F.col("component")))
+    rows = checkpointed(rows.select("main", "node", "size", "component", "inner", "held", "beyond"))
+
+    # Two sizes s and t need an overlap of at least part * (s + t).
+    part = similarity / (1 + similarity)
+    other = [F.col(c).alias(f"{c}2") for c in ("node", "size", "component", "held")]
+    apart = (F.col("component") != F.col("component2")) & ((F.col("component2") == F.col("inner")) | (F.col("node") < F.col("node2")))
+    alike = F.least("size", "size2") >= similarity * F.greatest("size", "size2")
+
+    elements = rows.withColumn("element", F.explode("beyond")).drop("beyond")
+    several = elements.groupBy("main", "element").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    elements = elements.join(several.select("main", "element"), ["main", "element"])
+    sharing = elements.where("component != inner").join(elements.select("main", "element", *other), ["main", "element"]).where(apart & alike)
+
+    # Without such an element, the overlap is at most what either holds of the common ones.
+    step = lambda size: F.floor(F.log(size) * 20)
+    most = F.col("held") / part - F.col("size")
+    whole = rows.where((F.col("component") != F.col("inner")) & (most >= similarity * F.col("size") - 1e-6))
+    whole = whole.withColumn("step", F.explode(F.sequence(step(similarity * F.col("size")) - 1, step(most) + 1)))
+    enough = F.least("held", "held2") >= part * (F.col("size") + F.col("size2")) - 1e-6
+    holding = whole.join(rows.select("main", step(F.col("size")).alias("step"), *other), ["main", "step"]).where((F.col("component") != F.col("component2")) & alike & enough)
+
+    pairs = sharing.select(*_pair("node", "node2")).union(holding.select(*_pair("node", "node2"))).distinct()
+    return central.union(_linked(pairs, contents, weighted, similarity))
+
+
 def near_copy_classes(docs: DataFrame, sign: Sign, weighted: bool, similarity: float = SIMILARITY, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id, size) of every row: documents linked by near copies share the least id among them.
 
@@ -131,18 +224,8 @@ def near_copy_classes(docs: DataFrame, sign: Sign, weighted: bool, similarity: f
     links = checkpointed(_linked(first, contents, weighted, similarity))
     groups = connected_components(links)
 
-    # Buckets that hold several groups: compare every node outside the hub's group with the others.
-    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = grouped.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).alias("main")
-    )
-    rows = grouped.join(mixed.where("low != high").select("bucket", "main"), "bucket")
-    outside = rows.where("component != main").select("bucket", "node", "size", "component")
-    other = rows.where("node != hub").select("bucket", F.col("node").alias("node2"), F.col("size").alias("size2"), F.col("component").alias("component2"), "main")
-    apart = (F.col("component") != F.col("component2")) & ((F.col("component2") == F.col("main")) | (F.col("node") < F.col("node2")))
-    alike = F.least("size", "size2") >= similarity * F.greatest("size", "size2")
-    second = outside.join(other, "bucket").where(apart & alike).select(*_pair("node", "node2")).distinct()
-    more = checkpointed(_linked(second, contents, weighted, similarity))
+    near = checkpointed(_neighbourhoods(members, groups))
+    more = checkpointed(_links_between(near, contents, weighted, similarity))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
