@@ -26,3 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = found.select("node", "component")
         if not changed:
             return labels
+
+
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` as found by connected_components, after further ``links`` (columns a and b) between any nodes."""
+
+    def end(side: str) -> DataFrame:
+        return groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+
+    ends = links.join(end("a"), "a", "left").join(end("b"), "b", "left")
+    between = ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected_components(between)
+    renamed = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("least")), "component", "left")
+    return renamed.select("node", F.coalesce("least", "component").alias("component")).union(joined.join(groups, "node", "left_anti"))

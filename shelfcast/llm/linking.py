@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import connected_components, joined_components
 from shelfcast.llm.frames import add_columns, checkpointed
 from shelfcast.llm.shingles import overlap, shingles, sums_by_run
 from shelfcast.llm.words import chunks, mix
@@ -227,7 +227,7 @@ def near_copy_classes(docs: DataFrame, sign: Sign, weighted: bool, similarity: f
     near = checkpointed(_neighbourhoods(members, groups))
     more = checkpointed(_links_between(near, contents, weighted, similarity))
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = joined_components(groups, more)
 
     found = signed.drop("bands").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.where("node is not null").groupBy("component").agg(F.min("id").alias("class_id"))

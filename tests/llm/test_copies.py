@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
@@ -35,6 +36,24 @@ def test_classes_equal_brute_force(docs, operator, weighted):
     assert {r.id: r.class_id for r in operator(docs).collect()} == classes(bags, links)
 
 
+def test_classes_of_a_group_around_the_threshold(spark):
+    """Made-up texts: copies of one text with some words replaced, added or left out, so that many pairs lie near 0.8."""
+    chosen = Random(4)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for number in range(150):
+        copy = list(words)
+        for place in chosen.sample(range(120), chosen.choice([1, 2, 3, 4, 6])):
+            copy[place] = chosen.choice(["", "new", "new", f"x{number}", "one more"])
+        rows.append((number, " ".join(copy)))
+    bags = {number: bag(text, True) for number, text in rows}
+    links = [(a, b) for a, b in combinations(bags, 2) if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    expected = classes(bags, links)
+    assert len(set(expected.values())) > 10
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.id: r.class_id for r in found.collect()} == expected
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
