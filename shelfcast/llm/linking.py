@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
@@ -192,7 +192,12 @@ def _links_between(near: DataFrame, contents: DataFrame, weighted: bool, similar
     elements = rows.withColumn("element", F.explode("beyond")).drop("beyond")
     several = elements.groupBy("main", "element").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     elements = elements.join(several.select("main", "element"), ["main", "element"])
-    sharing = elements.where("component != inner").join(elements.select("main", "element", *other), ["main", "element"]).where(apart & alike)
+    # From the first element that two nodes share on, both hold as many as their overlap still needs.
+    onwards = Window.partitionBy("main", "node").orderBy(F.desc("element"))
+    elements = elements.withColumn("rest", F.row_number().over(onwards))
+    missing = part * (F.col("size") + F.col("size2")) - F.least("held", "held2") - 1e-6
+    others = elements.select("main", "element", F.col("rest").alias("rest2"), *other)
+    sharing = elements.where("component != inner").join(others, ["main", "element"]).where(apart & alike & (F.least("rest", "rest2") >= missing))
 
     # Without such an element, the overlap is at most what either holds of the common ones.
     step = lambda size: F.floor(F.log(size) * 20)
