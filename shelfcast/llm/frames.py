@@ -30,9 +30,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def add_columns(
-    df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], Iterable[pa.Array]]
+    df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], Iterable[pa.Array]], at_once: int = ROWS
 ) -> DataFrame:
-    """Append columns that ``compute`` derives from each Arrow batch of rows.
+    """Append columns that ``compute`` derives from each Arrow batch of ``at_once`` rows or fewer.
 
     A column of ``df`` with the name of a new one (letter case aside) is available to ``compute``
     and replaced in the result; all other columns pass through unchanged.
@@ -44,8 +44,8 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(first, ROWS)
+            for first in range(0, batch.num_rows, at_once):
+                rows = batch.slice(first, at_once)
                 yield pa.RecordBatch.from_arrays([rows.column(i) for i in kept] + list(compute(rows)), names)
 
     return df.mapInArrow(run, schema)

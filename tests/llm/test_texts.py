@@ -96,6 +96,21 @@ def test_base_scores(docs):
         assert row.score < 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    """Made-up texts: a pair seen four times among 1.4 million tokens."""
+    filler = spark.range(700).selectExpr("repeat('some filler ', 1000) as text")
+    seen = spark.createDataFrame([("green door",), ("red house",)] * 4, "text string")
+    asked = spark.createDataFrame([(1, "green door"), (2, "green house")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in scoring.score_texts(asked, filler.union(seen)).collect()}
+    assert score[1] > score[2] + 2
+
+
+def test_scores_do_not_depend_on_shards(docs, monkeypatch):
+    whole = {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()}
+    monkeypatch.setattr(scoring, "SHARD_BLOCKS", 2)
+    assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()} == pytest.approx(whole)
+
+
 def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
