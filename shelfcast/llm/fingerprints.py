@@ -39,8 +39,11 @@ def min_signatures(found: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) ->
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
-    """16 bits per slot for each text."""
-    parts = [(min_signatures(*shingles(chunk)) >> np.uint64(48)).astype(">u2") for chunk in chunks(texts)]
+    """16 bits per slot for each text.
+
+    The least of many values begins with zeros, so its bits are scrambled before they are cut.
+    """
+    parts = [(mix(min_signatures(*shingles(chunk))) >> np.uint64(48)).astype(">u2") for chunk in chunks(texts)]
     return np.concatenate(parts) if parts else np.zeros((0, SLOTS), ">u2")
 
 

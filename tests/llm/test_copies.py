@@ -9,6 +9,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import fingerprints, near_copies, vectors
@@ -60,6 +61,12 @@ def test_one_document_of_each_class_stays(docs):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {44, 45}
 
 
+def test_long_texts_without_common_words_have_different_fingerprints():
+    texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "ab"]
+    one, other = fingerprints.fingerprints(pa.array(texts))
+    assert (one == other).mean() < 0.05
+
+
 def test_signatures_estimate_weighted_similarity():
     random = np.random.default_rng(0)
     shared = random.integers(1, 1 << 62, 300).astype(np.uint64)
