@@ -21,11 +21,21 @@ EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}+
 ADDRESS = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9\-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9\-])"
 SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
+# Numbers in a known format end with it; others take in every group of digits that follows.
 PHONE = (
+    r"(?<![0-9])\+[0-9]{1,3}[ .\-]?(?:\([0-9]{3}\)|[0-9]{3})[ .\-]?[0-9]{3}[ .\-][0-9]{4}(?![0-9])"
+    r"|(?<![0-9])\+(?:3[34](?:[ .\-]?[0-9]){9}|(?:1|44)(?:[ .\-]?[0-9]){10})(?![0-9])|"
     r"(?<![0-9])\+[0-9]{1,3}[ .\-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .\-]?[0-9]{2,4}){2,4}(?![0-9])"
     r"|(?<![0-9+])(?:\([0-9]{3}\) ?|[0-9]{3}[.\-])[0-9]{3}[.\-][0-9]{4}(?![0-9])"
 )
-CARD = r"(?<![A-Za-z0-9])[0-9](?:[ \-]?[0-9]){12,18}(?![A-Za-z0-9])"
+# Cards are written in one run, in groups of 4-6-5 or in groups of four. Other groups of four, and a last
+# shorter one, may stand beside those of the card; which of them are the card, the check digit tells.
+_FOURS = r"[0-9]{4}(?:(?: [0-9]{4}(?![0-9]|-[0-9])){3,}|(?:-[0-9]{4}(?![0-9])){3,})(?:[ \-][0-9]{1,3}(?![A-Za-z0-9]|[ .\-][0-9]))?"
+_FORMS = rf"(?:[0-9]{{13,19}}|[0-9]{{4}} [0-9]{{6}} [0-9]{{5}}|[0-9]{{4}}-[0-9]{{6}}-[0-9]{{5}}|{_FOURS})(?![A-Za-z0-9])"
+# Any other grouping counts only where none of these forms begins within it.
+_GROUPED = rf"(?![0-9](?:[ \-]?[0-9]){{0,11}}[ \-]{_FORMS})[0-9](?:[ \-]?[0-9]){{12,18}}(?![A-Za-z0-9])"
+CARD = rf"(?<![A-Za-z0-9])(?:{_FORMS}|{_GROUPED})"
+FOUR_FOURS = r"(?<![0-9])(?=([0-9]{4}(?:[ \-][0-9]{4}){3})(?![0-9]))"
 # A quoted run of 20 or more letters and digits, as keys and access tokens are written.
 CREDENTIAL = r"(?<=[\"'])(?=[A-Za-z_\-]{0,40}[0-9])[A-Za-z0-9_\-]{20,200}+(?=[\"'])"
 ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL))
@@ -113,12 +123,23 @@ def check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _hidden_card(found: Column, key: str) -> Column:
+    """``found`` with each valid card number in it replaced."""
+
+    def hide(text: Column, card: Column) -> Column:
+        digits = _digits(card)
+        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+        valid = text.contains(card) & F.length(digits).between(13, 19) & (F.right(digits, F.lit(1)) == _with(body, check_digit))
+        hidden = _refill(card, _with(permute_signs(body, key), lambda new: F.concat(new, check_digit(new))))
+        return F.when(valid, F.replace(text, card, hidden)).otherwise(text)
+
+    cards = F.array_distinct(F.concat(F.regexp_extract_all(found, F.lit(FOUR_FOURS), F.lit(1)), F.array(found)))
+    return F.aggregate(cards, found, hide)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays as it is."""
     digits = _digits(found)
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    valid = F.right(digits, F.lit(1)) == _with(body, check_digit)
-    card = F.when(valid, _refill(found, _with(permute_signs(body, key), lambda hidden: F.concat(hidden, check_digit(hidden))))).otherwise(found)
     # The first digit of an international number belongs to the country code.
     kept = F.when(found.startswith("+"), 1).otherwise(0)
     phone = _refill(found, F.concat(F.substring(digits, F.lit(1), kept), permute_signs(F.substring(digits, kept + 1, F.length(digits)), key)))
@@ -137,7 +158,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole(DATE), F.coalesce(date, found))
         .when(whole(SOCIAL), phone)
         .when(whole(PHONE), phone)
-        .when(whole(CARD), card)
+        .when(whole(CARD), _hidden_card(found, key))
         .otherwise(permute_signs(found, key))
     )
 

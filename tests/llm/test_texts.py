@@ -62,6 +62,19 @@ def test_pseudonyms(spark):
     assert [r.text for r in found[2:]] == [None, "", "No data here."]
 
 
+def test_numbers_beside_cards_and_phones(spark):
+    """Made-up card and phone numbers, with other numbers around them."""
+    card, fours, phone = "4785380592391139", "4785 3805 9239 1139", "+1 (743) 555-3824"
+    forms = [card, f"{card} 123", f"no 7 {card}", fours, f"{fours} 12 items", f"{fours} 123", f"2024 {fours}", f"{fours} 2024", f"7 {fours}", "47853805 92391139", phone, f"{phone} 12 items", f"{phone} 2024"]
+    docs = spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")
+    hidden = [r.text for r in privacy.hide_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    new = {card: hidden[0], fours: hidden[3], phone: hidden[10]}
+    assert all(old != value for old, value in new.items())
+    for form, found in zip(forms, hidden, strict=True):
+        old = next((o for o in new if o in form), None)
+        assert found == form.replace(old, new[old]) if old else found != form
+
+
 def test_numbers_are_permuted(spark):
     rows = spark.range(200 * 365).select(privacy.permute_number(F.col("id"), 200, 365, "k").alias("n"))
     assert rows.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first() == (73_000, 0, 72_999)
