@@ -91,13 +91,14 @@ def _last_time(timed: DataFrame, budget: float) -> float:
     return inside.where(F.col("total") - F.col("size") / 2 <= budget).agg(F.max("time")).first()[0] or reached["slot"] / PARTS
 
 
-def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str = "text", source: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
     """What the mix takes of each document: one row per input row.
 
     Returns id, size (words), source_size, target (words wanted of its source), taken (words taken,
     repeats counted) and ``times``, the virtual times of the copies taken. A null or empty text has size
     0 and is never taken. Whole documents are taken, so a source ends within half a document of its share.
     Equal ids in one source are told apart by nothing, and all rows stay. The order depends only on ids.
+    ``keep`` names further columns to return.
     """
     shuffled = F.xxhash64(id_column)
     sized = checkpointed(
@@ -107,6 +108,7 @@ def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str
             word_count(F.col(text)).alias("size"),
             shuffled.alias("shuffled"),
             F.pmod(shuffled, F.lit(PARTS)).cast("int").alias("part"),
+            *keep,
         )
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), plan)
@@ -115,18 +117,19 @@ def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str
     last = _last_time(timed, plan.share * words)
     taken = F.when(F.col("size") > 0, F.filter("times", lambda t: t <= last)).otherwise(F.array().cast("array<double>"))
     rows = timed.withColumn("times", F.coalesce(taken, F.array().cast("array<double>")))
-    return rows.select("id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "times")
+    return rows.select("id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "times", *keep)
 
 
 def mix_documents(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixed corpus: whole documents, once for each time they are taken.
 
-    Documents are dealt out by id, and each partition is in the order of virtual time, so every file of the
-    result is a mix of its own. ``docs`` must not repeat ids. Columns are those of ``docs``.
+    Documents are dealt out by a row number, and each partition is in the order of virtual time, so every file of the
+    result is a mix of its own. Ids may repeat or be null. Columns are those of ``docs``.
     """
-    taken = mix_sizes(docs, plan, id_column, text, source).select(F.col("id").alias("_mixed_id"), F.explode("times").alias("_mixed_time"))
-    mixed = docs.join(taken, F.col(id_column) == F.col("_mixed_id"))
-    return mixed.sortWithinPartitions("_mixed_time").drop("_mixed_id", "_mixed_time")
+    # Stored, so that rows have the same numbers on both sides of the join.
+    numbered = checkpointed(docs.withColumn("_mixed_row", F.monotonically_increasing_id()))
+    taken = mix_sizes(numbered, plan, id_column, text, source, ("_mixed_row",)).select("_mixed_row", F.explode("times").alias("_mixed_time"))
+    return numbered.join(taken, "_mixed_row").sortWithinPartitions("_mixed_time").select(docs.columns)
 
 
 def mixed_document_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,10 @@ matter are drawn, so a signature takes little more than one step per shingle.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import documents
+from shelfcast.llm.frames import checkpointed, documents
 from shelfcast.llm.linking import near_copy_classes
 from shelfcast.llm.words import mix
 
@@ -73,14 +73,35 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     return near_copy_classes(docs, bag_signatures, weighted=True, id_column=id_column, text=text)
 
 
+def _row_key(id_column: str, text: str) -> Column:
+    """Id and content of a row; also equal to itself where the id is null. Rows without an id come last."""
+    return F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
+
+
+# Without an id and without words, nothing tells that two rows are the same document.
+_NAMELESS = "id.missing and size = 0"
+
+
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Only the first document of each class, by id; columns and texts stay as they are."""
-    classes = near_copies(docs, id_column, text)
-    dropped = classes.where("id != class_id").select(F.col("id").alias("_copy_id")).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col("_copy_id"), "left_anti")
+    """Only the first document of each class, by id, and only once; columns and texts stay as they are."""
+    keyed = docs.withColumn("_key", _row_key(id_column, text))
+    rows = near_copies(keyed, "_key", text).where(~F.expr(_NAMELESS)).groupBy(F.col("id").alias("_key"), "class_id").agg(F.count("*").alias("rows"))
+    copies = checkpointed(rows.where("_key != class_id or rows > 1").select("_key", (F.col("_key") == F.col("class_id")).alias("first")))
+    kept = keyed.join(copies, "_key", "left_anti").select(docs.columns)
+    repeated = copies.where("first").select("_key")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns))
+
+
+def classes_of_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, kept) of every row; of rows that repeat a document, one is kept."""
+    classes = near_copies(docs.select(_row_key("doc_id", "text").alias("doc_id"), "text"))
+    number = F.row_number().over(Window.partitionBy("id").orderBy("size"))
+    kept = (F.col("id") == F.col("class_id")) & ((number == 1) | F.expr(_NAMELESS))
+    return classes.select(F.col("id.id").alias("doc_id"), F.col("class_id.id").alias("class_id"), kept.alias("kept"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy class of every document, and whether the document is the one to keep."""
-    classes = near_copies(documents(spark, folder, "doc_id", "text"))
-    return classes.select(F.col("id").alias("doc_id"), "class_id", (F.col("id") == F.col("class_id")).alias("kept"))
+    return classes_of_rows(documents(spark, folder, "doc_id", "text"))

@@ -61,6 +61,17 @@ def test_one_document_of_each_class_stays(docs):
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {44, 45}
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    """Made-up texts, some loaded several times and some without an id."""
+    rows = [(1, "one text loaded again")] * 3 + [(2, "one text loaded again"), (3, "another"), (None, "no id"), (None, "no id either"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = Counter([(1, rows[0][1]), (3, "another"), (None, "no id"), (None, "no id either"), (4, None)])
+    assert Counter(map(tuple, near_copies.without_near_copies(docs).collect())) == expected
+    found = near_copies.classes_of_rows(docs).collect()
+    assert len(found) == len(rows)
+    assert Counter(r.doc_id for r in found if r.kept) == Counter(i for i, _ in expected.elements())
+
+
 def test_long_texts_without_common_words_have_different_fingerprints():
     texts = [" ".join(f"{name}{i}" for i in range(60_000)) for name in "ab"]
     one, other = fingerprints.fingerprints(pa.array(texts))

@@ -41,6 +41,12 @@ def test_mixed_documents_keep_all_when_asked(docs):
     assert max(found.values()) == 2
 
 
+def test_mixed_documents_may_repeat_ids_or_have_none(spark):
+    rows = [(1, "a b", "s")] * 5 + [(None, "c d", "s"), (None, "e f", "s")]
+    found = mixture.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), mixture.Plan(share=1.0, least=1.0, most=1))
+    assert Counter(map(tuple, found.collect())) == Counter(rows)
+
+
 def card_is_valid(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
