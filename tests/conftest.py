@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding the sf0.001 / sf0.01 / sf0.1 table sets comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
@@ -11,16 +7,10 @@ import tempfile
 
 import pytest
 
+from folders import data_root
 from shelfcast.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

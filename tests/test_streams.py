@@ -37,7 +37,7 @@ def _sorted(df, keys):
 
 
 def test_feed_stream_resumes_without_loss(spark):
-    from conftest import data_root
+    from folders import data_root
 
     base = os.path.join(data_root(), "odd")
     feed = tables.read_feed(spark, base)
@@ -75,7 +75,7 @@ def test_feed_stream_resumes_without_loss(spark):
 
 
 def test_receipts_stream_counts_each_receipt_once(spark):
-    from conftest import data_root
+    from folders import data_root
 
     base = os.path.join(data_root(), "odd")
     receipts = tables.read_receipts(spark, base)
