@@ -15,11 +15,11 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heapify, heappop, heapreplace
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,91 +57,147 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
 
 
-class Sides:
-    """The two tokenizers: byte-level pairs (a) and sentence pieces (b), and the bytes of their tokens."""
-
-    def __init__(self, a_path: str, b_path: str):
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=b_path)
-        byte = {sign: i for i, sign in enumerate(BYTE_SIGNS)}
-        names = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = [bytes(byte[s] for s in names.get(i, "")) for i in range(max(names) + 1)]
-        self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
-        self.space = self.b.piece_to_id("▁")
-
-    def _piece(self, number: int) -> bytes:
-        piece = self.b.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
-
-    def encode(self, stretches: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both sides for stretches that begin with a space, which side b adds by itself."""
-        a = self.a.encode_batch_fast(stretches, add_special_tokens=False)
-        b = self.b.encode([s[1:] for s in stretches], num_threads=1)
-        for stretch, found, pieces in zip(stretches, a, b, strict=True):
-            yield found.ids, pieces if len(stretch) > 1 else [self.space]
-
-
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """Cut two token lists over the same bytes wherever both end a token."""
-    a_ends = list(accumulate(len(a_bytes[i]) for i in a))
-    b_ends = list(accumulate(len(b_bytes[i]) for i in b))
-    b_at = {end: i + 1 for i, end in enumerate(b_ends)}
-    groups, i, j = [], 0, 0
-    for after, end in enumerate(a_ends, 1):
-        if end in b_at:
-            groups.append((a[i:after], b[j : b_at[end]]))
-            i, j = after, b_at[end]
-    return groups
+class Strings:
+    """Byte strings by number, laid end to end."""
+
+    def __init__(self, strings: list[bytes]):
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+        self.lengths = np.array([len(s) for s in strings], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def take(self, numbers: np.ndarray) -> np.ndarray:
+        """The strings of these numbers, one after another."""
+        return take_spans(self.data, self.starts[numbers], self.lengths[numbers])
+
+
+class Side:
+    """Ids of one tokenizer for many texts: all ids in order, and how many each text has."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
+        self.encode = encode
+        self.tokens = Strings(tokens)
+
+    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.encode(texts)
+        counts = np.array([len(ids) for ids in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int64, counts.sum()), counts
+
+    def spells(self, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which of the texts data[offsets[i]:offsets[i + 1]] their tokens spell byte for byte."""
+        ends = np.concatenate([[0], np.cumsum(self.tokens.lengths[ids])])
+        starts = ends[np.cumsum(counts) - counts]
+        size = ends[np.cumsum(counts)] - starts
+        same = size == np.diff(offsets)
+        spelled = take_spans(self.tokens.take(ids), starts[same], size[same])
+        wrong = np.flatnonzero(spelled != take_spans(data, offsets[:-1][same], size[same]))
+        same[np.flatnonzero(same)[np.searchsorted(np.cumsum(size[same]), wrong, "right")]] = False
+        return same
+
+
+def byte_level_side(path: str) -> Side:
+    """A vocabulary of byte pairs. Strings of special tokens are plain text."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    byte = {sign: i for i, sign in enumerate(BYTE_SIGNS)}
+    names = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    tokens = [bytes(byte[s] for s in names.get(i, "")) for i in range(max(names) + 1)]
+    return Side(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens)
+
+
+def sentence_piece_side(path: str) -> Side:
+    """A vocabulary of sentence pieces. Texts begin with a space, which the library would add by itself."""
+    model = SentencePieceProcessor(model_file=path)
+
+    def piece(number: int) -> bytes:
+        name = model.id_to_piece(number)
+        return bytes([int(name[1:-1], 16)]) if model.is_byte(number) else name.replace("▁", " ").encode()
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        found = model.encode([t[1:] for t in texts], num_threads=1)
+        return [ids if len(text) > 1 else space for text, ids in zip(texts, found, strict=True)]
+
+    space = [model.piece_to_id("▁")]
+    return Side(encode, [piece(i) for i in range(model.get_piece_size())])
+
+
+@dataclass
+class Groups:
+    """Tokens of two sides over the same bytes, cut wherever both end a token; of_a and of_b number the groups."""
+
+    of_a: np.ndarray
+    of_b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+
+    @classmethod
+    def of(cls, a_lengths: np.ndarray, b_lengths: np.ndarray) -> Groups:
+        a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
+        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        of_a, of_b = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
+        return cls(of_a, of_b, np.bincount(of_a, minlength=len(both)), np.bincount(of_b, minlength=len(both)))
+
+    def write(self, a: np.ndarray, b: np.ndarray, numbers: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """``;a1,a2|b1;a3|b2``: the text, and where each group begins in it (one more entry than groups)."""
+        a_starts, b_starts = np.cumsum(self.a_sizes) - self.a_sizes, np.cumsum(self.b_sizes) - self.b_sizes
+        ids, signs = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + b_starts[self.of_a]] = a
+        ids[np.arange(len(b)) + (a_starts + self.a_sizes)[self.of_b]] = b
+        signs[a_starts + b_starts], signs[a_starts + self.a_sizes + b_starts] = ord(";"), ord("|")
+        text = numbers.take(ids)
+        starts = np.concatenate([[0], np.cumsum(numbers.lengths[ids])])
+        text[starts[:-1]] = signs
+        return text, starts[np.append(a_starts + b_starts, len(ids))]
+
+    def links(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(group, a, b, times) of the distinct pairs in each group."""
+        left, n = np.unique(self.of_a << 32 | a, return_counts=True)
+        right, m = np.unique(self.of_b << 32 | b, return_counts=True)
+        size = np.bincount(right >> 32, minlength=len(self.b_sizes))
+        starts = np.cumsum(size) - size
+        group = left >> 32
+        at = take_spans(np.arange(len(right)), starts[group], size[group])
+        left, n = np.repeat(left, size[group]), np.repeat(n, size[group])
+        return left >> 32, left & 0xFFFFFFFF, right[at] & 0xFFFFFFFF, n * m[at]
 
 
 class Aligner:
     """Alignments of the stretches met so far: numbers of tokens, groups and links, and their linked pairs."""
 
     def __init__(self, a_path: str, b_path: str):
-        self.sides = Sides(a_path, b_path)
-        self.b_size = len(self.sides.b_bytes)
-        self.a_rows = -(-len(self.sides.a_bytes) // PARTS)
+        self.a, self.b = byte_level_side(a_path), sentence_piece_side(b_path)
+        self.b_size = len(self.b.tokens.lengths)
+        self.a_rows = -(-len(self.a.tokens.lengths) // PARTS)
+        self.numbers = Strings([b" %d" % i for i in range(max(len(self.a.tokens.lengths), self.b_size))])
         self._forget()
 
     def _forget(self) -> None:
         self.index = HashIndex(REMEMBERED)
         self.sizes = np.zeros((0, 5), np.int64)  # a, b, groups, links, and 1 where the tokens don't spell the text
-        self.written: list[bytes] = []
+        self.written, self.written_at = np.zeros(0, np.uint8), np.zeros(1, np.int64)
         self.pairs, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.starts = np.zeros(1, np.int64)
 
-    def pair(self, a: int, b: int) -> int:
+    def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One number for a pair; those of one part follow each other, and in a part those of one id of side a."""
         return (a % PARTS * self.a_rows + a // PARTS) * self.b_size + b
 
-    def _learn(self, stretches: list[bytes]) -> None:
-        sizes, pairs, lengths = [], [], []
-        a_bytes, b_bytes = self.sides.a_bytes, self.sides.b_bytes
-        for raw, (a, b) in zip(stretches, self.sides.encode([s.decode("utf-8", "replace") for s in stretches]), strict=True):
-            if b"".join(a_bytes[i] for i in a) != raw or b"".join(b_bytes[i] for i in b) != raw:
-                sizes.append((0, 0, 0, 0, 1))
-                self.written.append(b"")
-                lengths.append(0)
-                continue
-            groups = align(a, b, a_bytes, b_bytes)
-            linked: Counter[int] = Counter()
-            for left, right in groups:
-                if len(left) == len(right) == 1:
-                    linked[self.pair(left[0], right[0])] += 1
-                else:
-                    of_b = Counter(right)
-                    for i, n in Counter(left).items():
-                        for j, m in of_b.items():
-                            linked[self.pair(i, j)] += n * m
-            sizes.append((len(a), len(b), len(groups), sum(len(x) * len(y) for x, y in groups), 0))
-            self.written.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups).encode())
-            pairs += linked.items()
-            lengths.append(len(linked))
-        new = np.array(pairs, np.int64).reshape(-1, 2)
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.pairs, self.times = np.concatenate([self.pairs, new[:, 0]]), np.concatenate([self.times, new[:, 1]])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+    def _learn(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        raw = data.tobytes()
+        texts = [raw[i:j].decode("utf-8", "replace") for i, j in pairwise(offsets.tolist())]
+        (a, a_counts), (b, b_counts) = self.a.ids(texts), self.b.ids(texts)
+        good = self.a.spells(a, a_counts, data, offsets) & self.b.spells(b, b_counts, data, offsets)
+        a, b = a[np.repeat(good, a_counts)], b[np.repeat(good, b_counts)]
+        a_counts, b_counts = a_counts * good, b_counts * good
+        groups = Groups.of(self.a.tokens.lengths[a], self.b.tokens.lengths[b])
+        # Stretches end where both sides end a token, so no group belongs to two of them.
+        bounds = np.append(groups.of_a, len(groups.a_sizes))[np.concatenate([[0], np.cumsum(a_counts)])]
+        links = np.concatenate([[0], np.cumsum(groups.a_sizes * groups.b_sizes)])[bounds]
+        self.sizes = np.concatenate([self.sizes, np.stack([a_counts, b_counts, np.diff(bounds), np.diff(links), ~good], axis=1)])
+        text, starts = groups.write(a, b, self.numbers)
+        self.written, self.written_at = np.concatenate([self.written, text]), np.append(self.written_at, self.written_at[-1] + starts[bounds[1:]])
+        group, a, b, times = groups.links(a, b)
+        self.pairs, self.times = np.append(self.pairs, self.pair(a, b)), np.append(self.times, times)
+        self.starts = np.append(self.starts, self.starts[-1] + np.searchsorted(group, bounds[1:]))
 
     def number(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each stretch data[start:end], aligning those not met before."""
@@ -155,12 +211,19 @@ class Aligner:
                 self._forget()
                 new, at = np.unique(hashes, return_index=True)
                 self.index = HashIndex(max(REMEMBERED, len(new)))
-            raw = data.tobytes()
-            self._learn([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            lengths = ends[at] - starts[at]
+            self._learn(take_spans(data, starts[at], lengths), np.concatenate([[0], np.cumsum(lengths)]))
             self.index.add(new)
             found = self.index.find(hashes)
         return found
 
+    def write(self, stretches: np.ndarray, bounds: np.ndarray) -> Iterator[memoryview]:
+        """The written groups of each run stretches[bounds[i]:bounds[i + 1]]."""
+        lengths = self.written_at[stretches + 1] - self.written_at[stretches]
+        text = memoryview(take_spans(self.written, self.written_at[stretches], lengths))
+        for start, end in pairwise(np.concatenate([[0], np.cumsum(lengths)])[bounds].tolist()):
+            yield text[start + 1 : end]
+
 
 @lru_cache(maxsize=1)
 def aligner(a_path: str, b_path: str) -> Aligner:
@@ -199,10 +262,9 @@ class Block:
         sums = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(known.sizes[stretches], axis=0)])
         sums = np.diff(sums[bounds], axis=0)
         good = (sums[:, 4] == 0) & (lengths > 0)
-        every = stretches.tolist()
-        for i, (a, b) in enumerate(pairwise(bounds.tolist())):
-            digest = hashlib.sha256(b";".join([known.written[s] for s in every[a:b]])).hexdigest() if good[i] else ""
-            self.texts.append((ids[i], *(sums[i, :4].tolist() if good[i] else (0, 0, 0, 0)), digest))
+        sums[~good] = 0
+        for number, size, fine, groups in zip(ids, sums[:, :4].tolist(), good.tolist(), known.write(stretches, bounds), strict=True):
+            self.texts.append((number, *size, hashlib.sha256(groups).hexdigest() if fine else ""))
         place = np.repeat(np.arange(len(ids)), np.diff(bounds))
         keep = good[place]
         held, times = np.unique(place[keep] << 32 | stretches[keep], return_counts=True)
