@@ -65,6 +65,11 @@ def forecasts(spark: SparkSession, base: str) -> DataFrame:
     return ingest.distinct_forecasts(tables.read_forecast_rows(spark, base))
 
 
+def first_forecast_date(spark: SparkSession, base: str):
+    """The earliest day that any stored forecast covers."""
+    return tables.read_forecast_rows(spark, base).agg(F.min("date")).first()[0]
+
+
 def snapshots_distinct(spark: SparkSession, base: str) -> DataFrame:
     inv = tables.read_inventory(spark, base)
     return inv.repartition("item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import ingest, inventory
+from shelfcast.operators import ingest, inventory, replenishment
 from shelfcast.plans import common
 from shelfcast.plans.common import LONG_SALES_SQL
 from shelfcast.plans.forecasts import FORECASTS_SQL
@@ -128,6 +128,63 @@ def policy_totals(spark: SparkSession, base: str) -> DataFrame:
     return inventory.policy_totals(policy_table(spark, base))
 
 
+# One recursion step per forecast day; due holds the arrival day of every open order of 200 units.
+_SIMULATION = f"""{_POLICY_BASE},
+opening AS (
+  SELECT item_id, store_id, CAST(arg_max(stock_on_hand, date) AS DOUBLE) AS stock FROM warehouse_inventory
+  WHERE date < (SELECT min(date) FROM forecast_rows) GROUP BY ALL
+),
+days AS (
+  SELECT model, policy, item_id, store_id, date, coalesce(actual_sales, 0) AS sales, lead_time_days, daily_holding_cost,
+    CASE policy WHEN 'forecast' THEN reorder_point ELSE naive_reorder_point END AS point,
+    row_number() OVER (PARTITION BY model, policy, item_id, store_id ORDER BY date) AS day
+  FROM policy, (VALUES ('forecast'), ('naive')) p(policy)
+),
+played AS (
+  SELECT DISTINCT model, policy, item_id, store_id, 0::BIGINT AS day, NULL::DATE AS date, 0.0::DOUBLE AS received,
+    0.0::DOUBLE AS lost_sales, stock AS closing_stock, 0.0::DOUBLE AS ordered, NULL::DOUBLE AS holding_cost, []::DATE[] AS due
+  FROM days JOIN opening USING (item_id, store_id)
+  UNION ALL
+  SELECT model, policy, item_id, store_id, day, date, received, greatest(sales - stock, 0), closing,
+    CASE WHEN closing < point THEN 200 ELSE 0 END, closing * daily_holding_cost,
+    CASE WHEN closing < point THEN list_append(still_due, date + lead_time_days) ELSE still_due END
+  FROM (
+    SELECT *, greatest(stock - sales, 0) AS closing FROM (
+      SELECT d.*, 200.0 * len(list_filter(p.due, lambda x: x <= d.date)) AS received,
+        p.closing_stock + 200.0 * len(list_filter(p.due, lambda x: x <= d.date)) AS stock,
+        list_filter(p.due, lambda x: x > d.date) AS still_due
+      FROM played p JOIN days d ON d.model = p.model AND d.policy = p.policy AND d.item_id = p.item_id
+        AND d.store_id = p.store_id AND d.day = p.day + 1
+    )
+  )
+)"""
+
+REPLENISHMENT_SIMULATION_SQL = f"""
+WITH RECURSIVE {_SIMULATION}
+SELECT model, policy, item_id, store_id, date, received, lost_sales, closing_stock, ordered, holding_cost FROM played WHERE day > 0
+"""
+
+
+def replenishment_simulation(spark: SparkSession, base: str) -> DataFrame:
+    """Both reorder policies played through the forecast window; the days and their totals are stored."""
+    opening = replenishment.opening_stock(common.snapshots_distinct(spark, base), common.first_forecast_date(spark, base))
+    played = store.publish_and_read(replenishment.simulate(policy_table(spark, base), opening), spark, "replenishment")
+    store.publish(replenishment.totals(played), store.table_root(spark, "replenishment_totals"))
+    return played
+
+
+REPLENISHMENT_TOTALS_SQL = f"""
+WITH RECURSIVE {_SIMULATION}
+SELECT model, policy, sum(lost_sales) AS lost_sales, coalesce(sum(holding_cost), 0) AS holding_cost
+FROM played WHERE day > 0 GROUP BY model, policy
+"""
+
+
+def replenishment_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Lost sales and holding cost of both reorder policies, per model."""
+    return replenishment.totals(replenishment_simulation(spark, base))
+
+
 NAIVE_DEMAND_SQL = f"""
 WITH f AS ({FORECASTS_SQL})
 SELECT model, item_id, store_id, date,
