@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.exprs import clip_zero
-from shelfcast.operators import evaluate, ingest, submission
+from shelfcast.operators import blending, evaluate, hierarchy, ingest, submission
+from shelfcast.operators.reshape import dedupe_wide_by_series, pack_days
 from shelfcast.plans import common
 from shelfcast.sources import store, tables
 
@@ -194,3 +195,88 @@ def submission_file(spark: SparkSession, base: str, model: str = "boosting") ->
     path = store.publish(out.coalesce(1), root, fmt="csv", options={"header": "true"})
     schema = tables.TEMPLATE_SCHEMA
     return spark.read.schema(schema).option("header", "true").csv(path)
+
+
+def blended_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """The stored models' forecasts side by side with their blend and the store's weights."""
+    last_day = tables.read_forecast_rows(spark, base).agg(F.max("date")).first()[0]
+    return blending.blend(blending.side_by_side(common.forecasts(spark, base), last_day))
+
+
+def blend_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """One blended forecast per series and day, also stored as forecasts of the model ``blend`` with its test scores."""
+    blended = store.publish_and_read(blended_forecasts(spark, base), spark, "blend")
+    rows = blended.withColumn("model", F.lit("blend")).select(*ingest.FORECAST_COLUMNS)
+    store.publish(rows, store.table_root(spark, "blend_forecasts"))
+    store.publish(blending.held_out_scores(blended), store.table_root(spark, "blend_scores"))
+    weights = [f"weight_{m}" for m in evaluate.COMPARED_MODELS]
+    return blended.select("item_id", "store_id", "date", "split", "actual_sales", "predicted_sales", *weights)
+
+
+def blend_scores(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE, MAE and MAPE of the blend and of each model on the days that taught no weight."""
+    return blending.held_out_scores(blended_forecasts(spark, base))
+
+
+# A row's member at each level, by the columns that the level's members share.
+_MEMBER_SQL = " ".join(f"WHEN '{level}' THEN concat_ws('|', '', {', '.join(keys or ['NULL'])})" for level, keys in hierarchy.LEVELS.items())
+_LEVELS_SQL = ", ".join(f"('{level}')" for level in hierarchy.LEVELS)
+
+HIERARCHY_SCALED_ERROR_SQL = f"""
+WITH pairs AS (SELECT * FROM ({FORECASTS_SQL}) WHERE actual_sales IS NOT NULL AND predicted_sales IS NOT NULL),
+past_days AS (SELECT date, wm_yr_wk FROM calendar_days WHERE date < (SELECT min(date) FROM forecast_rows)),
+past AS (SELECT * FROM ({common.LONG_SALES_SQL}) SEMI JOIN past_days USING (date)),
+series AS (
+  SELECT m.model, w.*, l.level, CASE l.level {_MEMBER_SQL} END AS member
+  FROM (SELECT DISTINCT item_id, store_id, dept_id, cat_id, state_id FROM sales_wide) w
+  JOIN (SELECT DISTINCT model, item_id, store_id FROM pairs) m USING (item_id, store_id), (VALUES {_LEVELS_SQL}) l(level)
+),
+errors AS (
+  SELECT model, level, member, avg(error * error) AS squared_error FROM (
+    SELECT s.model, s.level, s.member, p.date, sum(p.actual_sales - p.predicted_sales) AS error
+    FROM series s JOIN pairs p USING (model, item_id, store_id) GROUP BY ALL
+  ) GROUP BY ALL
+),
+sold AS (
+  SELECT s.model, s.level, s.member, p.date, sum(p.sales) AS units FROM series s JOIN past p USING (item_id, store_id) GROUP BY ALL
+),
+starts AS (SELECT model, level, member, min(date) AS first_day FROM sold WHERE units > 0 GROUP BY ALL),
+changes AS (
+  SELECT model, level, member, avg(change * change) AS change FROM (
+    SELECT model, level, member, units - lag(units) OVER (PARTITION BY model, level, member ORDER BY date) AS change
+    FROM (
+      SELECT s.model, s.level, s.member, d.date, coalesce(sold.units, 0) AS units
+      FROM starts s JOIN past_days d ON d.date >= s.first_day
+      LEFT JOIN sold ON sold.model = s.model AND sold.level = s.level AND sold.member = s.member AND sold.date = d.date
+    )
+  ) GROUP BY ALL
+),
+prices AS (SELECT store_id, item_id, wm_yr_wk, max(sell_price) AS sell_price FROM sell_prices WHERE sell_price > 0 GROUP BY ALL),
+weights AS (
+  SELECT s.model, s.level, s.member, coalesce(sum(p.sales * coalesce(prices.sell_price, 0)), 0) AS weight
+  FROM series s
+  LEFT JOIN (SELECT * FROM past JOIN past_days USING (date) WHERE date >= (SELECT max(date) FROM past_days) - 27) p USING (item_id, store_id)
+  LEFT JOIN prices ON prices.item_id = s.item_id AND prices.store_id = s.store_id AND prices.wm_yr_wk = p.wm_yr_wk
+  GROUP BY ALL
+),
+levels AS (
+  SELECT model, level, count(*) FILTER (WHERE change > 0) AS members,
+    CASE WHEN sum(weight) FILTER (WHERE change > 0) > 0
+         THEN sum(weight * sqrt(squared_error / change)) FILTER (WHERE change > 0) / sum(weight) FILTER (WHERE change > 0) END AS scaled_error
+  FROM errors JOIN weights USING (model, level, member) LEFT JOIN changes USING (model, level, member) GROUP BY model, level
+)
+SELECT model, level, members, scaled_error FROM levels
+UNION ALL
+SELECT model, 'overall', CAST(sum(members) AS BIGINT), avg(scaled_error) FROM levels GROUP BY model
+"""
+
+
+def hierarchy_scaled_error(spark: SparkSession, base: str) -> DataFrame:
+    """Each model's errors at twelve levels, scaled by past changes and weighted by revenue."""
+    wide = tables.read_sales_wide(spark, base)
+    days = hierarchy.past_days(tables.read_calendar(spark, base), wide.columns, common.first_forecast_date(spark, base))
+    packed, _ = pack_days(wide.select(*tables.WIDE_ID_COLUMNS, *[d for d, _ in days]))
+    pairs = common.forecasts(spark, base).dropna(subset=["actual_sales", "predicted_sales"])
+    series = store.publish_and_read(hierarchy.with_models(dedupe_wide_by_series(packed), pairs), spark, "past_sales")
+    prices = ingest.clean_prices(tables.read_sell_prices(spark, base))
+    return hierarchy.scaled_errors(series, pairs, [week for _, week in days[-hierarchy.REVENUE_DAYS :]], prices)
