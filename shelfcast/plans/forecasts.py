@@ -9,7 +9,7 @@ from shelfcast.functions.exprs import clip_zero
 from shelfcast.operators import blending, evaluate, hierarchy, ingest, submission
 from shelfcast.operators.reshape import dedupe_wide_by_series, pack_days
 from shelfcast.plans import common
-from shelfcast.sources import store, tables
+from shelfcast.sources import results, store, tables
 
 # Stored forecasts with repeated rows once (DuckDB).
 FORECASTS_SQL = "SELECT DISTINCT * FROM forecast_rows"
@@ -218,6 +218,35 @@ def blend_scores(spark: SparkSession, base: str) -> DataFrame:
     return blending.held_out_scores(blended_forecasts(spark, base))
 
 
+REPORTED_MODELS = ["boosting", "seasonal", "sequence", "glm"]
+
+FINAL_MODEL_REPORT_SQL = f"""
+WITH scores AS (SELECT model, {_METRICS} FROM ({FORECASTS_SQL}) GROUP BY model)
+SELECT l.model, s.model IS NOT NULL AS found, coalesce(s.n, 0) AS n, s.rmse, s.mae
+FROM (VALUES ('boosting'), ('seasonal'), ('sequence'), ('glm')) l(model) LEFT JOIN scores s USING (model)
+"""
+
+
+def report_results(spark: SparkSession, locations: list[str], models: list[str]) -> DataFrame:
+    """Score separately stored results, and write the scores as one headered CSV file."""
+    found = results.read_results(spark, locations, models, tables.FORECAST_ROWS_SCHEMA)
+    report = evaluate.results_report(spark, found)
+    path = store.publish(report.coalesce(1), store.table_root(spark, "model_report"), fmt="csv", options=store.EXACT_CSV)
+    return spark.read.schema(report.schema).options(**store.EXACT_CSV).csv(path)
+
+
+def final_model_report(spark: SparkSession, base: str, models: list[str] = REPORTED_MODELS) -> DataFrame:
+    """Store every model's forecasts as a result of its own, then compare the listed models.
+
+    Results are looked for at the archive first, which need not exist, then where they were just stored.
+    """
+    forecasts = common.forecasts(spark, base)
+    here = store.new_folder(spark, "results")
+    for (model,) in forecasts.select("model").distinct().collect():  # a handful of names
+        results.store_result(forecasts.where(F.col("model") == F.lit(model)).select(tables.FORECAST_ROWS_SCHEMA.names), f"{here}/current", model)
+    return report_results(spark, [f"{here}/archive", f"{here}/current"], models)
+
+
 # A row's member at each level, by the columns that the level's members share.
 _MEMBER_SQL = " ".join(f"WHEN '{level}' THEN concat_ws('|', '', {', '.join(keys or ['NULL'])})" for level, keys in hierarchy.LEVELS.items())
 _LEVELS_SQL = ", ".join(f"('{level}')" for level in hierarchy.LEVELS)

@@ -34,12 +34,23 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tables/{name}"
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run, under the shared work folder."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
