@@ -23,9 +23,14 @@ def _run_root(spark: SparkSession, name: str, root: str | None) -> str:
     return root or f"{work_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def run_feed(spark: SparkSession, base: str, root: str | None = None) -> feed_stream.FeedTables:
-    """Run the feed stream over ``base``'s feed and return its tables."""
+def run_feed(spark: SparkSession, base: str, root: str | None = None, history: bool = False) -> feed_stream.FeedTables:
+    """Run the feed stream over ``base``'s feed and return its tables.
+
+    With ``history`` a new sales table starts from the recorded history.
+    """
     out = feed_stream.FeedTables(_run_root(spark, "feed", root))
+    if history and not out.sales.folders(spark):
+        feed_stream.load_history(common.long_sales(spark, base), out)
     query = feed_stream.start_feed_stream(
         spark,
         tables.table_path(base, "sales_feed"),
@@ -49,8 +54,8 @@ GROUP BY item_id, store_id, date
 
 
 def feed_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Latest valid feed value per series and day, maintained by the feed stream."""
-    return feed_stream.read_overlay(spark, run_feed(spark, base))
+    """Latest valid feed value per series and day, as the feed stream merged them into the long sales table."""
+    return feed_stream.read_feed_values(spark, run_feed(spark, base, history=True))
 
 
 FEED_STORE_DAY_TOTALS_STREAM_SQL = f"""

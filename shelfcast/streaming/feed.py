@@ -1,13 +1,12 @@
-"""The late sales feed as a stream: upsert into the sales overlay, keep store-day totals.
+"""The late sales feed as a stream: upsert into the sales table, keep store-day totals.
 
 Each micro-batch is validated against the calendar and the known stores.
 Invalid rows go to the quarantine table under their batch id.  Valid rows are
 reduced to the latest value per (series, day) — the maximum of the struct
 (loaded_at, sales), so a later load wins even when smaller and a tie on
-loaded_at keeps the larger count — and merged into the overlay table, which
-is partitioned by sales date.  Only the dates the batch touches are read and
-rewritten (dynamic partition overwrite), so a batch costs what its dates hold,
-not what the whole table holds.
+loaded_at keeps the larger count — and merged into the sales table.  Only the
+days the batch touches are read and written anew, and all of them change in one
+step, so a stop at any point loses nothing.
 
 The merge is idempotent: a batch replayed after a restart meets rows it may
 already have written and yields the same maxima.  The store-day totals of the
@@ -28,10 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.feed import FEED_COLUMNS, FEED_KEY, with_reason
+from shelfcast.sources.daily import DailyTable
 from shelfcast.sources.streams import parquet_stream
 from shelfcast.sources.tables import FEED_SCHEMA
 
-OVERLAY_SCHEMA = T.StructType(
+SALES_SCHEMA = T.StructType(
     [
         T.StructField("item_id", T.StringType()),
         T.StructField("store_id", T.StringType()),
@@ -64,32 +64,22 @@ class FeedTables:
         return f"{self.root}/checkpoint"
 
     @property
-    def overlay(self) -> str:
-        return f"{self.root}/sales_overlay"
+    def sales(self) -> DailyTable:
+        """Long sales; rows that no feed row has touched have no ``loaded_at``."""
+        return DailyTable(f"{self.root}/sales", SALES_SCHEMA)
 
     @property
-    def totals(self) -> str:
-        return f"{self.root}/store_day_totals"
+    def totals(self) -> DailyTable:
+        return DailyTable(f"{self.root}/store_day_totals", TOTALS_SCHEMA)
 
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+def load_history(history: DataFrame, tables: FeedTables) -> None:
+    """Start the sales table from rows of (item_id, store_id, date, sales)."""
+    tables.sales.load(history.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
@@ -100,17 +90,8 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-
-
 def merge_batch(batch: DataFrame, batch_id: int, tables: FeedTables, calendar: DataFrame, stores: DataFrame) -> None:
-    """Validate one micro-batch and merge it into the overlay, totals and quarantine tables."""
+    """Validate one micro-batch and merge it into the sales, totals and quarantine tables."""
     spark = batch.sparkSession
     checked = with_reason(batch, calendar, stores).persist()
     try:
@@ -126,21 +107,11 @@ def merge_batch(batch: DataFrame, batch_id: int, tables: FeedTables, calendar: D
         if not dates:
             changes.unpersist()
             return
-        merged = changes
-        if _exists(spark, tables.overlay):
-            current = spark.read.schema(OVERLAY_SCHEMA).parquet(tables.overlay).where(F.col("date").isin(dates))
-            merged = latest_per_key(current.unionByName(changes))
-        # The touched partitions are staged first: a path cannot be read and
-        # overwritten by the same write.
-        staging = f"{tables.staging}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy("date").parquet(staging)
-        staged = spark.read.schema(OVERLAY_SCHEMA).parquet(staging)
-        _overwrite_dates(staged, tables.overlay)
-        totals = staged.groupBy("store_id", "date").agg(
-            F.sum("sales").cast("bigint").alias("sales"), F.count("*").cast("bigint").alias("series")
+        tables.sales.replace_days(latest_per_key(tables.sales.read(spark, dates).unionByName(changes)))
+        merged = tables.sales.read(spark, dates).where(F.col("loaded_at").isNotNull())
+        tables.totals.replace_days(
+            merged.groupBy("store_id", "date").agg(F.sum("sales").cast("bigint").alias("sales"), F.count("*").cast("bigint").alias("series"))
         )
-        _overwrite_dates(totals.select("store_id", "sales", "series", "date"), tables.totals)
-        _delete(spark, staging)
         changes.unpersist()
     finally:
         checked.unpersist()
@@ -176,18 +147,14 @@ def start_feed_stream(
     return writer.start()
 
 
-def read_overlay(spark: SparkSession, tables: FeedTables) -> DataFrame:
+def read_feed_values(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The merged feed values: one row per (series, day) with a valid row."""
-    if not _exists(spark, tables.overlay):
-        return spark.createDataFrame([], OVERLAY_SCHEMA).select(*FEED_KEY, "sales", "loaded_at")
-    return spark.read.schema(OVERLAY_SCHEMA).parquet(tables.overlay).select(*FEED_KEY, "sales", "loaded_at")
+    return tables.sales.read(spark).where(F.col("loaded_at").isNotNull()).select(*FEED_KEY, "sales", "loaded_at")
 
 
 def read_totals(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Units and series per (store, sales day) over the merged feed values."""
-    if not _exists(spark, tables.totals):
-        return spark.createDataFrame([], TOTALS_SCHEMA).select("store_id", "date", "sales", "series")
-    return spark.read.schema(TOTALS_SCHEMA).parquet(tables.totals).select("store_id", "date", "sales", "series")
+    return tables.totals.read(spark).select("store_id", "date", "sales", "series")
 
 
 def read_quarantine(spark: SparkSession, tables: FeedTables) -> DataFrame:

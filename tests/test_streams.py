@@ -64,7 +64,7 @@ def test_feed_stream_resumes_without_loss(spark):
     feed_stream.start_feed_stream(spark, incoming, cal, stores, out, max_files_per_trigger=1).awaitTermination()
 
     want = latest_valid(feed, cal, stores)
-    got = feed_stream.read_overlay(spark, out)
+    got = feed_stream.read_feed_values(spark, out)
     keys = ["item_id", "store_id", "date", "sales", "loaded_at"]
     assert _sorted(got, keys) == _sorted(want, keys)
     totals = feed_stream.read_totals(spark, out)
