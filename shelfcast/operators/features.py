@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfcast.functions.exprs import SERIES
+from shelfcast.session import work_dir
 
 LAGS = (1, 7, 14, 28)
 ROLLING = (7, 28)
@@ -84,10 +85,22 @@ def build_features(long_cal: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _store_codes(df: DataFrame, value_col: str) -> DataFrame:
-    """0-based code of each distinct value within its store, ascending."""
+    """0-based code of each distinct value within its store, ascending.
+
+    The values are dealt out in ranges, numbered within each range and shifted by
+    the number of the store's values in earlier ranges, so that no task needs all
+    values of a store. The ranges are stored, as drawing them again could move them.
+    """
     distinct = df.select("store_id", value_col).distinct()
-    w = Window.partitionBy("store_id").orderBy(value_col)
-    return distinct.withColumn("code", (F.dense_rank().over(w) - 1).cast("int"))
+    work_dir(df.sparkSession)
+    ranges = distinct.repartitionByRange("store_id", value_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    counts = ranges.groupBy("store_id", "_range").agg(F.count("*").alias("_count"))
+    by_store = counts.groupBy("store_id").agg(F.collect_list(F.struct("_range", "_count")).alias("_counts"))
+    placed = ranges.join(F.broadcast(by_store), "store_id")  # one row per store, one entry per range that it reaches into
+    earlier = F.filter("_counts", lambda c: c["_range"] < F.col("_range"))
+    before = F.aggregate(earlier, F.lit(0).cast("long"), lambda total, c: total + c["_count"])
+    within = F.row_number().over(Window.partitionBy("store_id", "_range").orderBy(value_col))
+    return placed.select("store_id", value_col, (before + within - 1).cast("int").alias("code"))
 
 
 def category_codes(rows: DataFrame) -> DataFrame:
@@ -153,7 +166,7 @@ def model_matrix(features: DataFrame) -> DataFrame:
     and flagged; the leak-free month-to-date (0 where null) replaces the one
     that includes the current day.  The code tables hold one row per distinct
     (store, value): the item codes meet the series-clustered rows with a small
-    shuffle, and Spark broadcasts the event codes where their size in bytes allows.
+    shuffle; the event codes, at most one per store and calendar event, go to every task.
     """
     rows = features.withColumn("_event", F.coalesce(F.col("event_name_1"), F.lit("None")))
     items = _store_codes(rows.select("store_id", "item_id"), "item_id").withColumnRenamed("code", "item_code")
@@ -162,7 +175,7 @@ def model_matrix(features: DataFrame) -> DataFrame:
     out = (
         rows.withColumn("_mean_price", series_price)
         .join(items, ["store_id", "item_id"])
-        .join(events, ["store_id", "_event"])
+        .join(F.broadcast(events), ["store_id", "_event"])
         .select(
             "*",
             F.coalesce(F.col("sell_price"), F.col("_mean_price"), F.lit(0.0)).alias("price"),

@@ -8,6 +8,8 @@ per-column ``unpivot`` when there are a thousand day columns.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -68,26 +70,43 @@ def dedupe_wide_by_series(packed: DataFrame) -> DataFrame:
     )
 
 
-def densify(long: DataFrame, end_date: Column | str | None = None) -> DataFrame:
-    """One row per series and day from its first recorded day to ``end_date``.
+def last_recorded_day(wide: DataFrame, columns: list[str]) -> str | None:
+    """The last of the day columns (in date order) that any row has a value in.
+
+    Counts a month of columns at a time, starting with the latest.
+    """
+    for end in range(len(columns), 0, -28):
+        latest = columns[max(0, end - 28) : end]
+        counts = wide.agg(*[F.count(c) for c in latest]).first()
+        filled = [c for c, n in zip(latest, counts) if n]
+        if filled:
+            return filled[-1]
+    return None
+
+
+def densify(wide: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per series and day from its first recorded day to the last recorded day of any series.
 
-    ``long`` has (item_id, store_id, date, sales); ``end_date`` defaults to the
-    greatest date of any series.  Days without a row get sales 0 and
-    ``was_filled`` true.  The day grid comes from ``sequence`` per series, so
-    no join against a calendar and no all-pairs product is needed.
+    Days without a count get sales 0 and ``was_filled`` true. The gaps are filled
+    in the packed array of a wide row before it is exploded, so one scan and the
+    one shuffle that removes repeated wide rows are all it takes.
     """
-    if end_date is None:
-        last = long.agg(F.max("date")).first()[0]
-        end = F.lit(last).cast("date")
-    else:
-        end = F.lit(end_date).cast("date") if not isinstance(end_date, Column) else end_date
-    starts = long.groupBy(*SERIES).agg(F.min("date").alias("_start"))
-    grid = starts.select(*SERIES, F.explode(F.sequence(F.col("_start"), end)).alias("date"))
-    recorded = long.select(*SERIES, "date", F.col("sales").alias("_sales"))
-    return grid.join(recorded, [*SERIES, "date"], "left").select(
+    known = calendar.where(F.col("d").isin(day_columns(wide.columns))).select("date", "d")
+    by_date = {r.date: r.d for r in known.collect()}  # one row per calendar day
+    last = last_recorded_day(wide, [by_date[d] for d in sorted(by_date)])
+    by_date = {date: d for date, d in by_date.items() if last}
+    start = min(by_date, default=datetime.date(1970, 1, 1))
+    end = max((date for date, d in by_date.items() if d == last), default=start)
+    days = [by_date.get(start + datetime.timedelta(n)) for n in range((end - start).days + 1)]
+    cells = ", ".join(f"`{d}`" if d else "CAST(NULL AS INT)" for d in days)
+    packed = dedupe_wide_by_series(wide.selectExpr("id", *SERIES, f"array({cells}) AS cells"))
+    first = F.array_position(F.transform("cells", lambda c: c.isNotNull()), True).cast("int")
+    known_from = packed.select(*SERIES, "cells", first.alias("_first")).where("_first > 0")
+    rows = known_from.select(*SERIES, "_first", F.posexplode(F.slice("cells", F.col("_first"), len(days))).alias("_day", "_sales"))
+    return rows.select(
         *SERIES,
-        "date",
-        F.coalesce(F.col("_sales"), F.lit(0)).cast("bigint").alias("sales"),
+        F.date_add(F.lit(start), F.col("_first") - 1 + F.col("_day")).alias("date"),
+        F.coalesce("_sales", F.lit(0)).cast("bigint").alias("sales"),
         F.col("_sales").isNull().alias("was_filled"),
     )
 

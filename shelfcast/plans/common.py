@@ -47,8 +47,7 @@ def long_sales_with_calendar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dense_sales(spark: SparkSession, base: str) -> DataFrame:
-    long = long_sales(spark, base).select("item_id", "store_id", "date", "sales")
-    return densify(long)
+    return densify(tables.read_sales_wide(spark, base), tables.read_calendar(spark, base))
 
 
 def wide_packed_distinct(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
