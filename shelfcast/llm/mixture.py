@@ -73,8 +73,9 @@ def _virtual_times(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _copies(most: int) -> Column:
-    """Virtual times of all copies of a document."""
-    return F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: (k * F.col("source_size") + F.col("served")) / F.col("target"))
+    """Virtual times of all copies of a document; none where its source has no words to take."""
+    times = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda k: (k * F.col("source_size") + F.col("served")) / F.nullif("target", F.lit(0.0)))
+    return F.filter(times, lambda t: t.isNotNull())
 
 
 def _last_time(timed: DataFrame, budget: float) -> float:
@@ -96,7 +97,8 @@ def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str
 
     Returns id, size (words), source_size, target (words wanted of its source), taken (words taken,
     repeats counted) and ``times``, the virtual times of the copies taken. A null or empty text has size
-    0 and is never taken. Whole documents are taken, so a source ends within half a document of its share.
+    0 and is never taken; a source without words has target 0. Whole documents are taken, so a source ends within half a
+    document of its share, but never before it was read as often as the plan's ``least`` says.
     Equal ids in one source are told apart by nothing, and all rows stay. The order depends only on ids.
     ``keep`` names further columns to return.
     """
@@ -115,7 +117,7 @@ def mix_sizes(docs: DataFrame, plan: Plan, id_column: str = "doc_id", text: str
     timed = checkpointed(_virtual_times(sized, targets).withColumn("times", _copies(plan.most)).drop("shuffled", "served"))
     words = timed.agg(F.sum("size")).first()[0] or 0
     last = _last_time(timed, plan.share * words)
-    taken = F.when(F.col("size") > 0, F.filter("times", lambda t: t <= last)).otherwise(F.array().cast("array<double>"))
+    taken = F.when(F.col("size") > 0, F.filter("times", lambda t, copy: (t <= last) | (copy < int(plan.least)))).otherwise(F.array().cast("array<double>"))
     rows = timed.withColumn("times", F.coalesce(taken, F.array().cast("array<double>")))
     return rows.select("id", "size", "source_size", "target", (F.size("times") * F.col("size")).alias("taken"), "times", *keep)
 

@@ -37,10 +37,19 @@ def test_mixed_documents_keep_all_when_asked(docs):
     plan = mixture.Plan(least=1.0)
     found = Counter(r.doc_id for r in mixture.mix_documents(docs, plan).collect())
     sized = {r.doc_id for r in docs.collect() if words(r.text)}
-    assert len(sized - set(found)) <= 1
+    assert sized == set(found)
     assert max(found.values()) == 2
 
 
+def test_sources_without_words(spark):
+    rows = [(1, "a b c", "s"), (2, "d", "s"), (3, None, "empty"), (4, " \n", "empty"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.id: (r.size, r.target, r.taken) for r in mixture.mix_sizes(docs, mixture.Plan()).collect()}
+    assert found[3] == found[4] == found[5] == (0, 0.0, 0) and found[1][1] == found[2][1] == 6.0
+    nothing = mixture.mix_sizes(docs.where("doc_id > 2"), mixture.Plan()).collect()
+    assert [r.taken for r in nothing] == [0, 0, 0]
+
+
 def test_mixed_documents_may_repeat_ids_or_have_none(spark):
     rows = [(1, "a b", "s")] * 5 + [(None, "c d", "s"), (None, "e f", "s")]
     found = mixture.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), mixture.Plan(share=1.0, least=1.0, most=1))
