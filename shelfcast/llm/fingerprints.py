@@ -21,8 +21,6 @@ from shelfcast.llm.shingles import shingles
 from shelfcast.llm.words import chunks, mix
 
 SLOTS = 128
-# Shingles hashed at a time: all permutations of so many stay in the processor's cache.
-BLOCK = 4096
 _FACTORS = mix(np.arange(SLOTS, dtype=np.uint64), 21) | np.uint64(1)
 _SHIFTS = mix(np.arange(SLOTS, dtype=np.uint64), 22)
 
@@ -58,14 +56,17 @@ def _with_next(docs: DataFrame) -> DataFrame:
 
     Adds ``range`` and ``guest``, which is true for the copy. The last range ends with the first row.
     """
-    starts = range_starts(docs, "doc_id")
-    ranged = with_range(docs, starts, "doc_id")
-    first = F.col("doc_id") == F.element_at(F.array(*map(F.lit, starts or [0])), F.col("range") + 1)
-    own = F.struct(F.col("range"), F.lit(False).alias("guest"))
-    guest = F.struct(F.pmod(F.col("range") - 1, F.lit(max(1, len(starts)))).alias("range"), F.lit(True).alias("guest"))
-    dealt = ranged.withColumn("place", F.explode(F.when(first, F.array(own, guest)).otherwise(F.array(own))))
-    dealt = dealt.select("doc_id", "text", "place.range", "place.guest")
-    return dealt.repartitionById(max(1, len(starts)), F.col("range")).sortWithinPartitions("range", "guest", "doc_id", "text")
+    ranged = with_range(docs, range_starts(docs, "doc_id"), "doc_id").withColumn("_order", F.coalesce("doc_id", F.lit(-(2**63))))
+    least = dict(ranged.groupBy("range").agg(F.min("_order")).collect())  # one row per range
+    filled = sorted(least)
+    before = dict(zip(filled, [*filled[-1:], *filled[:-1]], strict=True))
+    table = [F.struct(F.lit(r).alias("range"), F.lit(least[r]).alias("least"), F.lit(before[r]).alias("before")) for r in filled]
+    own = F.element_at(F.filter(F.array(*table), lambda t: t["range"] == F.col("range")), 1) if table else F.struct(F.lit(0).alias("before"), F.lit(0).alias("least"))
+    here = F.struct(F.col("range"), F.lit(False).alias("guest"))
+    guest = F.struct(F.col("own.before").alias("range"), F.lit(True).alias("guest"))
+    places = F.when(F.col("_order") == F.col("own.least"), F.array(here, guest)).otherwise(F.array(here))
+    dealt = ranged.withColumn("own", own).withColumn("place", F.explode(places)).select("doc_id", "text", "place.range", "place.guest")
+    return dealt.repartitionById(max([1, *(r + 1 for r in filled)]), F.col("range")).sortWithinPartitions("range", "guest", "doc_id", "text")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:

@@ -19,9 +19,13 @@ def range_starts(rows: DataFrame, id_column: str) -> list[int]:
 
 
 def with_range(rows: DataFrame, starts: list[int], id_column: str) -> DataFrame:
-    """Add ``range``, the number of the range that holds the id."""
+    """Add ``range``, the number of the range that holds the id; null goes to the first.
+
+    Starts and ids are compared as doubles, so a range may begin with another id than its start, or be empty.
+    """
     if len(starts) < 2:
         return rows.withColumn("range", F.lit(0))
-    splits = [-float("inf"), *map(float, starts[1:]), float("inf")]
-    found = Bucketizer(splits=splits, inputCol="_number", outputCol="range").transform(rows.withColumn("_number", F.col(id_column).cast("double")))
+    splits = [-float("inf"), *sorted({float(s) for s in starts[1:]}), float("inf")]
+    number = F.coalesce(F.col(id_column).cast("double"), F.lit(-float("inf")))
+    found = Bucketizer(splits=splits, inputCol="_number", outputCol="range").transform(rows.withColumn("_number", number))
     return found.withColumn("range", F.col("range").cast("int")).drop("_number")

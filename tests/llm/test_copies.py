@@ -102,6 +102,20 @@ def test_edited_fingerprints(docs):
     assert rows[30].near_edited > 0.3 > rows[30].near_next
 
 
+@pytest.mark.parametrize("ids", ["large", "close", "missing"])
+def test_edited_fingerprints_lose_no_row(spark, ids):
+    """Ids beyond 2**53, ids that are equal as doubles, and rows without an id."""
+    chosen = Random(4)
+    numbers = {"large": [chosen.getrandbits(62) for _ in range(2000)], "close": [2**60 + i for i in range(300)], "missing": [None, None, 7, -3]}[ids]
+    docs = spark.createDataFrame([(n, f"text {i}") for i, n in enumerate(numbers)], "doc_id long, text string").repartition(5)
+    found = fingerprints.compare_edited(docs).collect()
+    assert Counter(r.doc_id for r in found) == Counter(numbers)
+    order = sorted(((n is not None, n or 0, f"text {i}") for i, n in enumerate(numbers)))
+    texts = [t for _, _, t in order]
+    want = Counter(hashlib.sha256((t[: len(t) - len(t) // 4] + after[: len(t) // 4]).encode()).hexdigest() for t, after in zip(texts, [*texts[1:], texts[0]], strict=True))
+    assert Counter(r.edited_sha256 for r in found) == want
+
+
 def test_vector_links(spark):
     random = np.random.default_rng(1)
     centre = random.normal(size=32)
