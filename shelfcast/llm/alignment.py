@@ -23,7 +23,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfcast.llm.frames import ROWS, checkpointed, documents
+from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.pieces import BYTE_SIGNS
 from shelfcast.llm.words import HashIndex, Texts, chunks, span_hashes, take_spans
 
@@ -47,16 +47,6 @@ RUNS = """block long, part int, pairs binary, holders binary, places binary, tim
 texts array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>"""
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers, all lowest bytes first, then all second bytes, and so on."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel().astype(np.int64)
-
-
 class Strings:
     """Byte strings by number, laid end to end."""
 

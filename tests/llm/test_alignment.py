@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfcast.llm import alignment
+from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.pieces import BYTE_SIGNS
 
 
@@ -80,10 +81,10 @@ def test_runs_merged_in_levels_equal_one_sum(spark):
     for block in range(300):
         pairs = sorted({(block * i * i) % 97 for i in range(20)})
         want.update(pairs)
-        runs.append((0, block, *(bytearray(alignment.pack(np.array(x))) for x in ([b - a for a, b in zip([0, *pairs], pairs)], [1] * len(pairs)))))
+        runs.append((0, block, *(bytearray(pack(np.array(x))) for x in ([b - a for a, b in zip([0, *pairs], pairs)], [1] * len(pairs)))))
     frame = spark.createDataFrame(runs, "part int, block long, pairs binary, holders binary")
     (row,) = alignment.count_pairs(frame, 300 * alignment.FAN_IN, 10).collect()
-    pairs, counts, best = np.cumsum(alignment.unpack(row.pairs)).tolist(), alignment.unpack(row.holders).tolist(), alignment.unpack(row.best).tolist()
+    pairs, counts, best = np.cumsum(unpack(row.pairs)).tolist(), unpack(row.holders).tolist(), unpack(row.best).tolist()
     assert dict(zip(pairs, counts, strict=True)) == want
     for pair, mark in zip(pairs, best, strict=True):
         assert mark == (want[pair] == max(n for p, n in want.items() if p // 10 == pair // 10))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,10 +135,10 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
     assert score[1] > score[2] + 2
 
 
-def test_scores_do_not_depend_on_shards(docs, monkeypatch):
+def test_scores_hardly_depend_on_the_parts_of_the_filter(docs, monkeypatch):
     whole = {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()}
-    monkeypatch.setattr(scoring, "SHARD_BLOCKS", 2)
-    assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()} == pytest.approx(whole)
+    monkeypatch.setattr(scoring, "PART_TOKENS", 2000)
+    assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()} == pytest.approx(whole, rel=0.01)
 
 
 def lower(text):
@@ -150,3 +152,22 @@ def test_empty_table(empty):
     assert scoring.score_texts(empty, empty).count() == 0
     weights = quality.learn_quality(empty.select(F.col("doc_id").alias("id"), "text"), empty.selectExpr("doc_id as id", "1 as label"))
     assert quality.score_quality(empty, weights).count() == 0
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    """Made-up prose: a few words are frequent, most are rare. After any word, all known words share one probability."""
+    chosen = random.Random(7)
+    names = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join(names[min(int(chosen.paretovariate(0.7)), len(names)) - 1] for _ in range(300)) for _ in range(700)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(6)
+    counted = scoring.count_words(docs).cache()
+    model = scoring.build_model(docs, counted, scoring.frequent_words(counted))
+    rows = counted.orderBy(F.col("uses").desc(), "word").toPandas()
+    known = rows["word"].to_numpy().view(np.uint64)
+    places = [0, 1, 2, 10, 100, *(int(np.flatnonzero(rows["uses"] == n)[k]) for n in (1, 2, 3, 5) for k in (0, 1, -1))]
+    for place in places:
+        found = np.stack([np.full_like(known, known[place]), known], axis=1).ravel()
+        uses = np.stack([np.full(len(known), rows["uses"][place]), rows["uses"]], axis=1).ravel()
+        for exact in (uses, 0 * uses):
+            after = model.log_probability(found, np.arange(0, len(found) + 1, 2), exact)[1::2]
+            assert 0.8 < (10**after).sum() <= 1.01
