@@ -190,11 +190,14 @@ def submission_file(spark: SparkSession, base: str, model: str = "boosting") ->
     Fails when a series has two different forecasts for one day.
     """
     rows = tables.read_forecast_rows(spark, base).where(F.col("model") == F.lit(model))
-    out = submission.submission(rows, tables.read_template(spark, base))
-    root = store.table_root(spark, "submission")
-    path = store.publish(out.coalesce(1), root, fmt="csv", options={"header": "true"})
-    schema = tables.TEMPLATE_SCHEMA
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return write_submission(spark, base, rows)
+
+
+def write_submission(spark: SparkSession, base: str, forecast: DataFrame) -> DataFrame:
+    """Fill the template with (item_id, store_id, date, predicted_sales) and write it as one headered CSV file."""
+    out = submission.submission(forecast, tables.read_template(spark, base))
+    path = store.publish(out, store.table_root(spark, "submission"), fmt="csv", options={"header": "true"})
+    return spark.read.schema(tables.TEMPLATE_SCHEMA).option("header", "true").csv(path)
 
 
 def blended_forecasts(spark: SparkSession, base: str) -> DataFrame:
