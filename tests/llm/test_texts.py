@@ -115,10 +115,10 @@ def test_quality(docs):
 
 
 def test_base_scores(docs):
-    learned = docs.where("doc_id % 5 > 0")
-    counts = Counter(w for r in learned.collect() for w in [*words(lower(r.text)), None])
+    learned = docs.withColumn("learned", F.col("doc_id") % 5 > 0).withColumn("kept", F.col("text"))
+    counts = Counter(w for r in learned.where("learned").collect() for w in [*words(lower(r.text)), None])
     total = sum(counts.values())
-    for row in scoring.score_texts(docs.withColumn("kept", F.col("text")), learned).collect():
+    for row in scoring.score_texts(learned, "learned").collect():
         tokens = [*words(lower(row.kept)), None]
         base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
         assert row.base_score == pytest.approx(base)
@@ -128,17 +128,20 @@ def test_base_scores(docs):
 
 def test_rare_pairs_count_in_a_large_corpus(spark):
     """Made-up texts: a pair seen four times among 1.4 million tokens."""
-    filler = spark.range(700).selectExpr("repeat('some filler ', 1000) as text")
-    seen = spark.createDataFrame([("green door",), ("red house",)] * 4, "text string")
-    asked = spark.createDataFrame([(1, "green door"), (2, "green house")], "doc_id long, text string")
-    score = {r.doc_id: r.score for r in scoring.score_texts(asked, filler.union(seen)).collect()}
+    filler = spark.range(700).selectExpr("0 as doc_id", "repeat('some filler ', 1000) as text", "true as learned")
+    seen = [(0, "green door", True), (0, "red house", True)] * 4
+    asked = [(1, "green door", False), (2, "green house", None)]
+    docs = filler.union(spark.createDataFrame(seen + asked, "doc_id int, text string, learned boolean"))
+    score = {r.doc_id: r.score for r in scoring.score_texts(docs, "learned").collect()}
     assert score[1] > score[2] + 2
 
 
-def test_scores_hardly_depend_on_the_parts_of_the_filter(docs, monkeypatch):
-    whole = {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()}
+def test_scores_hardly_depend_on_blocks_and_parts(docs, monkeypatch):
+    docs = docs.withColumn("learned", F.lit(True))
+    whole = {r.doc_id: r.score for r in scoring.score_texts(docs, "learned").collect()}
     monkeypatch.setattr(scoring, "PART_TOKENS", 2000)
-    assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs).collect()} == pytest.approx(whole, rel=0.01)
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 20_000)
+    assert {r.doc_id: r.score for r in scoring.score_texts(docs, "learned").collect()} == pytest.approx(whole, rel=0.01)
 
 
 def lower(text):
@@ -149,25 +152,22 @@ def test_empty_table(empty):
     assert mixture.mix_sizes(empty, mixture.Plan()).count() == 0
     assert privacy.hide_personal_data(empty, "k").count() == 0
     assert language.in_known_language(empty).count() == 0
-    assert scoring.score_texts(empty, empty).count() == 0
+    assert scoring.score_texts(empty.withColumn("learned", F.lit(True)), "learned").count() == 0
     weights = quality.learn_quality(empty.select(F.col("doc_id").alias("id"), "text"), empty.selectExpr("doc_id as id", "1 as label"))
     assert quality.score_quality(empty, weights).count() == 0
 
 
-def test_probabilities_after_a_word_add_up_to_one(spark):
+def test_probabilities_after_a_word_add_up_to_one():
     """Made-up prose: a few words are frequent, most are rare. After any word, all known words share one probability."""
-    chosen = random.Random(7)
-    names = [f"w{i}" for i in range(20_000)]
-    texts = [" ".join(names[min(int(chosen.paretovariate(0.7)), len(names)) - 1] for _ in range(300)) for _ in range(700)]
-    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(6)
-    counted = scoring.count_words(docs).cache()
-    model = scoring.build_model(docs, counted, scoring.frequent_words(counted))
-    rows = counted.orderBy(F.col("uses").desc(), "word").toPandas()
-    known = rows["word"].to_numpy().view(np.uint64)
-    places = [0, 1, 2, 10, 100, *(int(np.flatnonzero(rows["uses"] == n)[k]) for n in (1, 2, 3, 5) for k in (0, 1, -1))]
-    for place in places:
-        found = np.stack([np.full_like(known, known[place]), known], axis=1).ravel()
-        uses = np.stack([np.full(len(known), rows["uses"][place]), rows["uses"]], axis=1).ravel()
-        for exact in (uses, 0 * uses):
-            after = model.log_probability(found, np.arange(0, len(found) + 1, 2), exact)[1::2]
-            assert 0.8 < (10**after).sum() <= 1.01
+    chosen = np.random.default_rng(7)
+    text = np.minimum(chosen.pareto(0.7, 300_000).astype(np.int64), 20_000)
+    words, uses = np.unique(text, return_counts=True)
+    pairs, pair_uses = np.unique(text[:-1] << 32 | text[1:], return_counts=True)
+    probes = math.ceil(math.log2((len(words) + 1) * 1000))
+    filled = scoring.fill_filter(pairs.astype(np.uint64), pair_uses, probes)
+    order = np.argsort(-uses, kind="stable")
+    rare = [int(np.flatnonzero(uses == n)[k]) for n in (1, 2, 3, 5) for k in range(20)]
+    for i in [*order[:50].tolist(), *rare]:
+        pair = scoring.least_uses(filled, (words[i] << 32 | words).astype(np.uint64), probes)
+        after = scoring.log_probability(pair, np.full(len(words), uses[i]), uses, len(text))
+        assert 0.9 < (10**after).sum() <= 1.01
