@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ingest
-from shelfcast.operators.reshape import densify, pack_days
+from shelfcast.operators.reshape import densify, last_recorded_day, pack_days
 from shelfcast.sources import tables
 
 # DuckDB SQL fragments reused by the reference queries of the jobs: the wide
@@ -83,3 +83,11 @@ def last_history_date(spark: SparkSession, base: str):
     wide_days = tables.day_columns(tables.read_sales_wide(spark, base).columns)
     cal = tables.read_calendar(spark, base)
     return cal.where(F.col("d").isin(wide_days)).agg(F.max("date")).first()[0]
+
+
+def last_recorded_date(spark: SparkSession, base: str):
+    """Calendar date of the last day on which any series has a recorded count."""
+    wide = tables.read_sales_wide(spark, base)
+    known = tables.read_calendar(spark, base).where(F.col("d").isin(tables.day_columns(wide.columns)))
+    dates = {r.d: r.date for r in known.orderBy("date").collect()}  # one row per calendar day
+    return dates.get(last_recorded_day(wide, list(dates)))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import eda
+from shelfcast.operators import eda, ingest, segments
 from shelfcast.plans import common
-from shelfcast.plans.common import LONG_SALES_SQL, WIDE_DISTINCT_SQL
+from shelfcast.plans.common import DENSE_SALES_SQL, LONG_SALES_SQL, WIDE_DISTINCT_SQL
 from shelfcast.sources import tables
 
 DAILY_TOTALS_SQL = f"""
@@ -146,3 +146,36 @@ def approx_weekday_quartiles(spark: SparkSession, base: str) -> DataFrame:
     long = common.long_sales_with_calendar(spark, base)
     mean = F.avg(F.col("sales").cast("double"))
     return eda.approx_quantiles(long, ["weekday"], [0.25, 0.5, 0.75], ["q1", "median", "q3"], extra={"mean": mean})
+
+
+DEMAND_SEGMENTS_SQL = f"""
+WITH dense AS ({DENSE_SALES_SQL}),
+price AS (SELECT item_id, store_id, wm_yr_wk, max(sell_price) AS sell_price FROM sell_prices WHERE sell_price > 0 GROUP BY ALL),
+s AS (
+  SELECT d.item_id, d.store_id, coalesce(date_diff('day', min(d.date) FILTER (WHERE sales > 0), max(d.date)) + 1, 0) AS days,
+    count(*) FILTER (WHERE sales > 0) AS sold_days,
+    var_pop(sales) FILTER (WHERE sales > 0) / pow(avg(sales) FILTER (WHERE sales > 0), 2) AS size_cv2,
+    sum(sales * coalesce(CAST(sell_price AS DECIMAL(12, 2)), 0)) AS revenue
+  FROM dense d JOIN calendar_days c USING (date)
+  LEFT JOIN price p ON p.item_id = d.item_id AND p.store_id = d.store_id AND p.wm_yr_wk = c.wm_yr_wk
+  GROUP BY ALL
+),
+r AS (
+  SELECT *, days / nullif(sold_days, 0) AS interval, sum(revenue) OVER (PARTITION BY store_id) AS total,
+    sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, item_id ROWS UNBOUNDED PRECEDING) - revenue AS better
+  FROM s
+)
+SELECT item_id, store_id, days, sold_days, interval, size_cv2,
+  CASE WHEN sold_days = 0 THEN 'unsold' WHEN interval < 1.32 AND size_cv2 < 0.49 THEN 'smooth' WHEN interval < 1.32 THEN 'erratic'
+       WHEN size_cv2 < 0.49 THEN 'intermittent' ELSE 'lumpy' END AS pattern,
+  CAST(revenue AS DOUBLE) AS revenue,
+  CASE WHEN better * 100 < total * 80 THEN 'A' WHEN better * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM r
+"""
+
+
+def demand_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Demand pattern and revenue class of every series, to choose its forecaster and service level."""
+    prices = ingest.clean_prices(tables.read_sell_prices(spark, base))
+    series = segments.demand_statistics(common.dense_sales(spark, base), tables.read_calendar(spark, base), prices)
+    return segments.with_revenue_class(series)

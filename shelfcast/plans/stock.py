@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import ingest, inventory, replenishment
+from shelfcast.operators import holding, ingest, inventory, replenishment
 from shelfcast.plans import common
 from shelfcast.plans.common import LONG_SALES_SQL
 from shelfcast.plans.forecasts import FORECASTS_SQL
@@ -282,3 +282,49 @@ FROM d LEFT JOIN runs USING (store_id, item_id)
 def stockout_days(spark: SparkSession, base: str) -> DataFrame:
     """Zero-stock days and the longest zero run per series."""
     return inventory.stockout_days(common.snapshots_distinct(spark, base))
+
+
+# Every delivery beside every later day of its series.
+RECEIPT_HOLDING_COST_SQL = f"""
+WITH snaps AS ({INGEST_INVENTORY_SNAPSHOTS_SQL}),
+opening AS (SELECT store_id, item_id, min(date) AS d0, arg_min(stock_on_hand, date) AS s0, max(daily_holding_cost) AS cost FROM snaps GROUP BY ALL),
+sold AS (SELECT store_id, item_id, date, greatest(sales, 0) AS sales FROM ({LONG_SALES_SQL})),
+came AS (
+  SELECT r.receipt_id, r.store_id, r.item_id, r.date, CAST(greatest(coalesce(r.units, 0), 0) AS BIGINT) AS units, d0, s0, cost
+  FROM (SELECT DISTINCT ON (receipt_id) * FROM stock_receipts) r JOIN opening USING (store_id, item_id)
+  WHERE r.date > d0 AND r.date <= (SELECT max(date) FROM sold)
+),
+queued AS (SELECT *, s0 + sum(units) OVER (PARTITION BY store_id, item_id ORDER BY date, receipt_id ROWS UNBOUNDED PRECEDING) AS place FROM came),
+days AS (
+  SELECT o.store_id, o.item_id, o.s0, CAST(g.t AS DATE) AS date
+  FROM opening o, LATERAL (SELECT unnest(generate_series(o.d0 + 1, (SELECT max(date) FROM sold), INTERVAL 1 DAY)) AS t) g
+),
+flow AS (
+  SELECT d.*, coalesce(c.units, 0) AS received, coalesce(s.sales, 0) AS sales
+  FROM days d LEFT JOIN (SELECT store_id, item_id, date, sum(units) AS units FROM came GROUP BY ALL) c USING (store_id, item_id, date)
+  LEFT JOIN sold s USING (store_id, item_id, date)
+),
+net AS (
+  SELECT *, sum(received) OVER w AS received_so_far, s0 + sum(received - sales) OVER w AS net
+  FROM flow WINDOW w AS (PARTITION BY store_id, item_id ORDER BY date ROWS UNBOUNDED PRECEDING)
+),
+gone AS (
+  SELECT *, s0 + received_so_far - (net - least(0, min(net) OVER (PARTITION BY store_id, item_id ORDER BY date ROWS UNBOUNDED PRECEDING))) AS gone
+  FROM net
+),
+held AS (
+  SELECT q.*, g.date AS day, greatest(0, least(q.units, q.place - g.gone)) AS held
+  FROM queued q JOIN gone g ON g.store_id = q.store_id AND g.item_id = q.item_id AND g.date >= q.date
+)
+SELECT receipt_id, store_id, item_id, date, units, CAST(arg_max(held, day) AS BIGINT) AS units_left, CAST(sum(held) AS BIGINT) AS unit_days,
+  CASE WHEN units > 0 AND arg_max(held, day) = 0 THEN min(day) FILTER (WHERE held = 0) END AS sold_out_date, sum(held) * cost AS holding_cost
+FROM held GROUP BY receipt_id, store_id, item_id, date, units, cost
+"""
+
+
+def receipt_holding_cost(spark: SparkSession, base: str) -> DataFrame:
+    """How long each delivery was held until its last unit was sold, oldest stock first, and what that cost."""
+    snaps = ingest.clean_snapshots(tables.read_inventory(spark, base))
+    ledger = ingest.receipt_ledger(tables.read_receipts(spark, base))
+    long = common.long_sales(spark, base).select("item_id", "store_id", "date", "sales")
+    return holding.receipt_holding(snaps, ledger, long, common.last_recorded_date(spark, base))
