@@ -20,6 +20,8 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}+@(?:[A-Za-z0-9\-]{1,63}+\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])"
 ADDRESS = rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9\-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9\-])"
+# Day or month first; with points the day always is.
+WRITTEN_DATE = r"(?<![0-9./\-])(?:[0-3]?[0-9]\.[01]?[0-9]\.|[0-3]?[0-9]/[0-3]?[0-9]/)(?:19|20)[0-9]{2}(?![0-9]|[./\-][0-9])"
 SOCIAL = r"(?<![0-9\-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9\-])"
 # Numbers in a known format end with it; others take in every group of digits that follows.
 PHONE = (
@@ -36,9 +38,14 @@ _FORMS = rf"(?:[0-9]{{13,19}}|[0-9]{{4}} [0-9]{{6}} [0-9]{{5}}|[0-9]{{4}}-[0-9]{
 _GROUPED = rf"(?![0-9](?:[ \-]?[0-9]){{0,11}}[ \-]{_FORMS})[0-9](?:[ \-]?[0-9]){{12,18}}(?![A-Za-z0-9])"
 CARD = rf"(?<![A-Za-z0-9])(?:{_FORMS}|{_GROUPED})"
 FOUR_FOURS = r"(?<![0-9])(?=([0-9]{4}(?:[ \-][0-9]{4}){3})(?![0-9]))"
-# A quoted run of 20 or more letters and digits, as keys and access tokens are written.
-CREDENTIAL = r"(?<=[\"'])(?=[A-Za-z_\-]{0,40}[0-9])[A-Za-z0-9_\-]{20,200}+(?=[\"'])"
-ANY = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD, CREDENTIAL))
+# Keys and access tokens: 20 or more letters and digits in quotes, or 16 or more after a name that says so.
+_KEY_SIGNS = r"(?=[A-Za-z_\-]*+[0-9])[A-Za-z0-9_\-]"
+_KEY_NAME = r"(?i:key|token|secret|password)[\"']?[ ]?[:=][ ]?[\"']?"
+CREDENTIAL = (
+    rf"(?<=[\"']){_KEY_SIGNS}{{20,}}+(?=[\"'])"
+    rf"|(?<=[:=\"' ])(?=[A-Za-z0-9_\-]{{16}})(?<={_KEY_NAME}){_KEY_SIGNS}{{16,}}+"
+)
+ANY = "|".join((EMAIL, ADDRESS, DATE, WRITTEN_DATE, SOCIAL, PHONE, CARD, CREDENTIAL))
 # Dates are permuted among this many days from the first one on: 200 x 365, to November 2099.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 200, 365
 
@@ -137,6 +144,32 @@ def _hidden_card(found: Column, key: str) -> Column:
     return F.aggregate(cards, found, hide)
 
 
+def _hidden_day(day: Column, key: str) -> Column:
+    """Another day; null for days before 1900 or too late for the range, and for null."""
+    number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
+    return F.when(number.between(0, YEARS * DAYS - 1), F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(number, YEARS, DAYS, key).cast("int")))
+
+
+def _hidden_written_date(found: Column, key: str) -> Column:
+    """The pseudonym of a date written day first, or month first where only that is a date.
+
+    It is the same day as for the date's other forms, with zeros in front of short numbers unless ``found`` lacks one.
+    """
+    parts = F.split(found, "[./]")
+    sign = F.when(found.contains("/"), "/").otherwise(".")
+    padded = lambda n: F.lpad(n, 2, "0")
+    read = lambda day, month: F.concat_ws("-", parts[2], padded(parts[month]), padded(parts[day])).try_cast("date")
+    short = (F.length(parts[0]) == 1) | (F.length(parts[1]) == 1)
+
+    def write(day: Column, first: Callable[[Column], Column], second: Callable[[Column], Column]) -> Column:
+        number = lambda part: F.when(short, part(day).cast("string")).otherwise(padded(part(day).cast("string")))
+        return F.concat(number(first), sign, number(second), sign, F.year(day).cast("string"))
+
+    day_first = _with(_hidden_day(read(0, 1), key), lambda day: write(day, F.day, F.month))
+    month_first = _with(_hidden_day(read(1, 0), key), lambda day: write(day, F.month, F.day))
+    return F.when(read(0, 1).isNotNull(), day_first).when(sign == "/", month_first)
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays as it is."""
     digits = _digits(found)
@@ -147,8 +180,7 @@ def pseudonym(found: Column, key: str) -> Column:
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("long"))
     written = lambda n: F.concat_ws(".", *((F.floor(n / (1 << s)) % 256).cast("string") for s in (24, 16, 8, 0)))
     address = _with(permute_number(number, 1 << 16, 1 << 16, key), written)
-    day = F.datediff(found.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    date = F.when(day.between(0, YEARS * DAYS - 1), F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, YEARS, DAYS, key).cast("int")).cast("string"))
+    date = _hidden_day(found.try_cast("date"), key).cast("string")
     suffix = F.substring_index(found, ".", -1)
     email = F.concat(permute_signs(F.substring(found, F.lit(1), F.length(found) - F.length(suffix) - 1), key), F.lit("."), suffix)
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
@@ -156,6 +188,7 @@ def pseudonym(found: Column, key: str) -> Column:
         F.when(found.contains("@"), email)
         .when(whole(ADDRESS), address)
         .when(whole(DATE), F.coalesce(date, found))
+        .when(whole(WRITTEN_DATE), F.coalesce(_hidden_written_date(found, key), found))
         .when(whole(SOCIAL), phone)
         .when(whole(PHONE), phone)
         .when(whole(CARD), _hidden_card(found, key))

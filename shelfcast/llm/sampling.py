@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,15 @@ def fold(id_column: str, folds: int) -> Column:
 
 
 def sample_per_label(labelled: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows of (id, label) for each label, the same ones in every run."""
+    """At most ``size`` rows of (id, label) for each label, the same ones in every run.
+
+    They are the rows with the lowest hashes. Only rows below a bound, which about ``size`` and a wide margin of
+    each label's rows stay under, are ranked, so that a common label doesn't pass through one task.
+    """
+    rows = labelled.select("id", "label").distinct()
+    counts = rows.groupBy(F.col("label").alias("_label")).agg(F.count("*").alias("_count"))
+    share = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    low = share * F.col("_count") <= size + 10 * math.sqrt(size) + 50
+    kept = rows.join(F.broadcast(counts), F.col("label").eqNullSafe(F.col("_label"))).where(low)  # one row per label
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    return labelled.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    return kept.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).select("id", "label")

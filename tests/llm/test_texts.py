@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import language, mixture, privacy, quality, scoring
+from shelfcast.llm.sampling import sample_per_label
 
 
 def words(text):
@@ -92,6 +93,45 @@ def test_numbers_beside_cards_and_phones(spark):
         assert found == form.replace(old, new[old]) if old else found != form
 
 
+def hide(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in privacy.hide_personal_data(docs, "secret").orderBy("doc_id").collect()]
+
+
+def test_dates_in_all_forms_stay_linked(spark):
+    """Made-up dates: one day in six forms, and numbers that are no dates."""
+    iso, points, slashes, months, short, ended = hide(spark, ["1984-02-29", "29.02.1984", "29/02/1984", "02/29/1984", "29.2.1984", "am 29.02.1984."])
+    year, month, day = iso.split("-")
+    assert iso != "1984-02-29"
+    assert (points, slashes, months) == (f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}")
+    assert (short, ended) == (f"{int(day)}.{int(month)}.{year}", f"am {points}.")
+    others = ["30.02.1984", "02.29.1984", "31/31/1999", "1.29.02.1984", "29.02.1984.7", "version 4.15.2", "1/2/3"]
+    assert hide(spark, others) == others
+
+
+def test_keys_of_any_length_with_and_without_quotes(spark):
+    """Made-up keys."""
+    long = "k" * 300 + "7" + "q" * 5000
+    texts = [f'"{long}"', "api_key=abcd1234efgh5678", "Token: abcd1234efgh5678, next", '{"secret": "abcd1234efgh5678"}']
+    found = hide(spark, texts)
+    new = found[1].removeprefix("api_key=")
+    assert re.fullmatch("[a-z]{4}[0-9]{4}[a-z]{4}[0-9]{4}", new) and new != "abcd1234efgh5678"
+    assert found[2:] == [f"Token: {new}, next", f'{{"secret": "{new}"}}']
+    assert len(found[0]) == len(texts[0]) and long[:50] not in found[0] and long[-50:] not in found[0]
+    clean = ['"internationalisation"', "the key: understanding", "monkey=abc123", "see page=abcd1234efgh5678", "a 1 secret plan"]
+    assert hide(spark, clean) == clean
+
+
+def test_samples_per_label_are_the_lowest_hashes(spark):
+    """One label holds most rows, one few, one is missing; rows repeat."""
+    rows = spark.range(30_000).selectExpr("id", "case when id % 100 = 0 then 'few' when id % 101 = 0 then null else 'most' end as label")
+    hashed = rows.withColumn("hash", F.xxhash64("id")).collect()
+    found = sample_per_label(rows.union(rows.where("id < 500")), 400).collect()
+    for label in ("few", "most", None):
+        want = sorted((r.hash, r.id) for r in hashed if r.label == label)[:400]
+        assert sorted(r.id for r in found if r.label == label) == sorted(i for _, i in want)
+
+
 def test_numbers_are_permuted(spark):
     rows = spark.range(200 * 365).select(privacy.permute_number(F.col("id"), 200, 365, "k").alias("n"))
     assert rows.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first() == (73_000, 0, 72_999)
