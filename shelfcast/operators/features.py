@@ -2,13 +2,13 @@
 
 All per-series features share one window partitioning by (item_id, store_id);
 the month-to-date window partitions more finely (also by year and month), which
-the same hash partitioning already satisfies, so the whole feature build costs
-one shuffle of the long rows plus one of the prices.
+the same partitioning already satisfies, so the feature build moves the packed
+wide rows and the prices, never the long rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -50,38 +50,48 @@ def add_features(rows: DataFrame) -> DataFrame:
     before the current one; ``rolling_std_*`` is the sample deviation (NULL
     with fewer than two rows).  ``month_to_date_sales`` includes the current
     day, ``month_to_date_sales_prior`` stops the row before it.
+
+    Rolling values are differences of exact running totals, so a row costs the
+    same whatever the length of the frame.
     """
     series = Window.partitionBy(*SERIES).orderBy("date")
     month = Window.partitionBy(*SERIES, "year", "month").orderBy("date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    units = F.col("sales").cast("bigint")
+    totals = {"_n": F.count("sales"), "_sum": F.sum(units), "_squares": F.sum((units * units).cast("decimal(20,0)"))}
+    summed = rows.select("*", *[total.over(so_far).alias(name) for name, total in totals.items()])
+
+    def rolling(name: str, k: int) -> Column:
+        """The total of the ``k`` rows before the current one."""
+        until, before = (F.coalesce(F.lag(name, rows_back).over(series), F.lit(0)) for rows_back in (1, k + 1))
+        return (until - before).cast("double").alias(f"{name}_{k}")
+
     cols = [F.lag("sales", k).over(series).alias(f"sales_lag_{k}") for k in LAGS]
-    for k in ROLLING:
-        frame = series.rowsBetween(-k, -1)
-        cols.append(F.avg("sales").over(frame).alias(f"rolling_avg_{k}"))
-    for k in ROLLING:
-        frame = series.rowsBetween(-k, -1)
-        cols.append(F.stddev_samp("sales").over(frame).alias(f"rolling_std_{k}"))
+    cols += [rolling(name, k) for name in totals for k in ROLLING]
     cols.append(
         F.sum("sales").over(month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("month_to_date_sales")
     )
     cols.append(
         F.sum("sales").over(month.rowsBetween(Window.unboundedPreceding, -1)).alias("month_to_date_sales_prior")
     )
-    return rows.select("*", *cols)
-
-
-def build_features(long_cal: DataFrame, prices: DataFrame) -> DataFrame:
-    """The modeling table from calendar-joined long sales and keyed prices.
-
-    ``long_cal`` is clustered by series (see ``sales_long_with_calendar``);
-    the price table is shuffled once by series to meet it, so the join and the
-    windows run without moving the sales rows again.  Rows without a full
-    28-row history are dropped.
+    spread = {k: F.col(f"_n_{k}") * F.col(f"_squares_{k}") - F.col(f"_sum_{k}") * F.col(f"_sum_{k}") for k in ROLLING}
+    averages = [F.try_divide(f"_sum_{k}", f"_n_{k}").alias(f"rolling_avg_{k}") for k in ROLLING]
+    deviations = [
+        F.when(F.col(f"_n_{k}") > 1, F.sqrt(F.greatest(spread[k], F.lit(0.0)) / (F.col(f"_n_{k}") * (F.col(f"_n_{k}") - 1)))).alias(f"rolling_std_{k}")
+        for k in ROLLING
+    ]
+    helpers = [*totals, *[f"{name}_{k}" for name in totals for k in ROLLING]]
+    return summed.select("*", *cols).select("*", *averages, *deviations).drop(*helpers)
+
+
+def build_features(priced: DataFrame) -> DataFrame:
+    """The modeling table from long sales with calendar columns and prices.
+
+    ``priced`` is clustered by series (see ``sales_long_with_prices``), so the
+    windows run without moving the long rows.  Rows without a full 28-row
+    history are dropped.
     """
-    priced = long_cal.join(prices, ["item_id", "store_id", "wm_yr_wk"], "left")
-    rows = priced.select(
-        "item_id", "store_id", "sales", "date", "wm_yr_wk", "wday", "month", "year", "event_name_1", "sell_price"
-    )
-    return add_features(rows).where(F.col("sales_lag_28").isNotNull()).select(*FEATURE_COLUMNS)
+    return add_features(priced).where(F.col("sales_lag_28").isNotNull()).select(*FEATURE_COLUMNS)
 
 
 def _store_codes(df: DataFrame, value_col: str) -> DataFrame:
@@ -197,7 +207,8 @@ def validation_split(df: DataFrame, test_days: int = 28, valid_days: int = 28) -
     """Add ``split`` per store: test window, the validation window before it, train.
 
     The store's latest date comes from a grouped aggregate (one small row per
-    store) joined back, so no task ever holds a whole store.
+    store) sent to every task, so no task ever holds a whole store and the rows
+    stay where they are.
     """
     last = df.groupBy("store_id").agg(F.max("date").alias("_last"))
     s = F.date_sub(F.col("_last"), test_days)
@@ -206,7 +217,7 @@ def validation_split(df: DataFrame, test_days: int = 28, valid_days: int = 28) -
         .when(F.col("date") > F.date_sub(s, valid_days), "valid")
         .otherwise("train")
     )
-    return df.join(last, "store_id").withColumn("split", split).drop("_last")
+    return df.join(F.broadcast(last), "store_id").withColumn("split", split).drop("_last")
 
 
 NUMERIC_FEATURES = [

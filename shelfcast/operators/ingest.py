@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from shelfcast.functions.exprs import SERIES, clip_zero
-from shelfcast.operators.reshape import dedupe_wide_by_series, explode_days, pack_days
+from shelfcast.operators.reshape import day_names, dedupe_wide_by_series, explode_days, pack_days, tasks_for
 from shelfcast.sources.tables import WIDE_ID_COLUMNS
 
 LONG_COLUMNS = [*WIDE_ID_COLUMNS, "day_id", "date", "sales"]
@@ -32,7 +32,7 @@ def sales_long(wide: DataFrame, calendar: DataFrame) -> DataFrame:
     days, not by the number of series.
     """
     packed, days = pack_days(wide)
-    long = explode_days(dedupe_wide_by_series(packed), days)
+    long = explode_days(dedupe_wide_by_series(packed, len(days)), days)
     cal = F.broadcast(calendar.select(F.col("d").alias("day_id"), "date"))
     return long.join(cal, "day_id").select(*LONG_COLUMNS)
 
@@ -40,7 +40,7 @@ def sales_long(wide: DataFrame, calendar: DataFrame) -> DataFrame:
 def sales_long_with_calendar(wide: DataFrame, calendar: DataFrame) -> DataFrame:
     """Long sales with the calendar columns the features need."""
     packed, days = pack_days(wide)
-    long = explode_days(dedupe_wide_by_series(packed), days)
+    long = explode_days(dedupe_wide_by_series(packed, len(days)), days)
     cal = F.broadcast(
         calendar.select(
             F.col("d").alias("day_id"), "date", "wm_yr_wk", "wday", "month", "year", "weekday", "event_name_1"
@@ -49,6 +49,30 @@ def sales_long_with_calendar(wide: DataFrame, calendar: DataFrame) -> DataFrame:
     return long.join(cal, "day_id")
 
 
+def sales_long_with_prices(wide: DataFrame, calendar: DataFrame, prices: DataFrame, by_store: bool = False) -> DataFrame:
+    """Long sales with the calendar columns and the week's price, null where it has none.
+
+    A series' prices meet its packed wide row as one map, before the row becomes
+    long rows: only packed rows are ever moved.  With ``by_store`` they are also
+    sorted into ranges of (store_id, item_id), for tables that are stored by store.
+    """
+    packed, days = pack_days(wide, ["id", *SERIES])
+    series = dedupe_wide_by_series(packed, len(days))
+    tasks = tasks_for(wide.sparkSession, wide.count() * len(days))
+    weekly = prices_by_key(prices.where(F.col("wm_yr_wk").isNotNull()).repartition(tasks, *SERIES))
+    by_week = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("_prices")
+    series = series.join(weekly.groupBy(*SERIES).agg(by_week), SERIES, "left")
+    if by_store:
+        series = series.repartitionByRange(tasks, "store_id", "item_id")
+    day = (F.array_position(day_names(days), F.col("d")) - 1).cast("int").alias("_day")
+    cal = F.broadcast(calendar.select(day, "date", "wm_yr_wk", "wday", "month", "year", "event_name_1"))
+    long = series.select(*SERIES, "_prices", F.posexplode("cells").alias("_day", "_sales")).where(F.col("_sales").isNotNull())
+    return long.join(cal, "_day").select(
+        *SERIES, F.col("_sales").cast("bigint").alias("sales"), "date", "wm_yr_wk", "wday", "month", "year", "event_name_1",
+        F.element_at("_prices", F.col("wm_yr_wk")).alias("sell_price"),
+    )
+
+
 def clean_prices(prices: DataFrame) -> DataFrame:
     """One price per (store_id, item_id, wm_yr_wk) with a positive price.
 
@@ -79,31 +103,24 @@ def prices_by_key(prices: DataFrame) -> DataFrame:
     return prices.groupBy("store_id", "item_id", "wm_yr_wk").agg(F.max("sell_price").alias("sell_price"))
 
 
-def _series_mode(df: DataFrame, value: str) -> DataFrame:
-    """Most frequent non-null ``value`` per series, ties to the smaller value."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*SERIES, value).count()
-    w = Window.partitionBy(*SERIES).orderBy(F.col("count").desc(), F.col(value).asc())
-    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*SERIES, value)
-
-
 def clean_snapshots(inventory: DataFrame) -> DataFrame:
     """One stock snapshot per (date, store_id, item_id), series terms filled.
 
     ``lead_time_days`` and ``daily_holding_cost`` become the series' most
     frequent non-null value (ties to the smaller); missing days stay missing.
-    The per-series modes are computed on (series, value) counts, a table far
-    smaller than the snapshots, and joined back by series.
+    The rows are moved once, into ranges of (store_id, item_id) that hold whole
+    series, and stay there: the result can be stored by store as it is.
     """
-    snaps = inventory.where(
-        F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("item_id").isNotNull()
-    ).dropDuplicates(["date", "store_id", "item_id"])
-    lead = _series_mode(snaps, "lead_time_days")
-    cost = _series_mode(snaps, "daily_holding_cost")
-    return (
-        snaps.select("date", "store_id", "item_id", "stock_on_hand")
-        .join(lead, SERIES, "left")
-        .join(cost, SERIES, "left")
-        .select("date", "store_id", "item_id", "stock_on_hand", "lead_time_days", "daily_holding_cost")
+    known = F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("item_id").isNotNull()
+    ranges = inventory.where(known).repartitionByRange(tasks_for(inventory.sparkSession, inventory.count()), "store_id", "item_id")
+    series = Window.partitionBy(*SERIES)
+    return ranges.dropDuplicates(["date", "store_id", "item_id"]).select(
+        "date",
+        "store_id",
+        "item_id",
+        "stock_on_hand",
+        F.mode("lead_time_days", True).over(series).alias("lead_time_days"),
+        F.mode("daily_holding_cost", True).over(series).alias("daily_holding_cost"),
     )
 
 
@@ -137,7 +154,7 @@ def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     Rows equal in (model, item_id, store_id, date) are copies.  Shuffling by
     series here lets every later per-series window and join reuse the layout.
     """
-    return forecasts.repartition(*SERIES).dropDuplicates(FORECAST_KEY)
+    return forecasts.repartition(tasks_for(forecasts.sparkSession, forecasts.count()), *SERIES).dropDuplicates(FORECAST_KEY)
 
 
 def forecast_table(forecasts: DataFrame) -> DataFrame:

@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfcast.functions.exprs import SERIES, seeded_order_key
 from shelfcast.sources.tables import WIDE_ID_COLUMNS, day_columns
 
+# Rows of a series-level table that one task sorts and windows without spilling,
+# and the fewest that are worth a task of their own.
+ROWS_PER_TASK = 1_000_000
+LEAST_ROWS_PER_TASK = 100_000
+
 
 def pack_days(wide: DataFrame, id_cols: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Select the id columns plus one array column ``cells`` of the day cells.
@@ -56,16 +61,25 @@ def unpivot_days(wide: DataFrame, id_cols: list[str] | None = None) -> DataFrame
     return explode_days(packed, days, id_cols)
 
 
-def dedupe_wide_by_series(packed: DataFrame) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks share ``rows`` rows, so that each can sort its part in memory."""
+    parallel = min(spark.sparkContext.defaultParallelism, rows // LEAST_ROWS_PER_TASK)
+    return max(1, parallel, -(-rows // ROWS_PER_TASK))
+
+
+def dedupe_wide_by_series(packed: DataFrame, days: int) -> DataFrame:
     """Drop repeated wide rows, partitioning the rows by series on the way.
 
     Rows with equal ``id`` are copies, so one shuffle by (item_id, store_id)
     both removes them and leaves the data clustered for every per-series window
-    and join that follows: no second shuffle of the long rows is needed.
+    and join that follows: no second shuffle of the long rows is needed.  A
+    packed row later becomes up to ``days`` rows, so the number of tasks follows
+    the long rows, not the size of the packed ones.
     """
+    tasks = tasks_for(packed.sparkSession, packed.count() * days)
     return (
         packed.where(F.col("item_id").isNotNull() & F.col("store_id").isNotNull() & F.col("id").isNotNull())
-        .repartition(*SERIES)
+        .repartition(tasks, *SERIES)
         .dropDuplicates(["item_id", "store_id", "id"])
     )
 
@@ -99,7 +113,7 @@ def densify(wide: DataFrame, calendar: DataFrame) -> DataFrame:
     end = max((date for date, d in by_date.items() if d == last), default=start)
     days = [by_date.get(start + datetime.timedelta(n)) for n in range((end - start).days + 1)]
     cells = ", ".join(f"`{d}`" if d else "CAST(NULL AS INT)" for d in days)
-    packed = dedupe_wide_by_series(wide.selectExpr("id", *SERIES, f"array({cells}) AS cells"))
+    packed = dedupe_wide_by_series(wide.selectExpr("id", *SERIES, f"array({cells}) AS cells"), len(days))
     first = F.array_position(F.transform("cells", lambda c: c.isNotNull()), True).cast("int")
     known_from = packed.select(*SERIES, "cells", first.alias("_first")).where("_first > 0")
     rows = known_from.select(*SERIES, "_first", F.posexplode(F.slice("cells", F.col("_first"), len(days))).alias("_day", "_sales"))

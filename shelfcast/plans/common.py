@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ingest
-from shelfcast.operators.reshape import densify, last_recorded_day, pack_days
+from shelfcast.operators.reshape import densify, last_recorded_day, pack_days, tasks_for
 from shelfcast.sources import tables
 
 # DuckDB SQL fragments reused by the reference queries of the jobs: the wide
@@ -71,7 +71,13 @@ def first_forecast_date(spark: SparkSession, base: str):
 
 def snapshots_distinct(spark: SparkSession, base: str) -> DataFrame:
     inv = tables.read_inventory(spark, base)
-    return inv.repartition("item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+    return inv.repartition(tasks_for(spark, inv.count()), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+
+
+def forecast_day_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct snapshots of the days that the stored forecasts cover, all that a forecast row can meet."""
+    days = F.broadcast(tables.read_forecast_rows(spark, base).select("date").distinct())  # one row per day
+    return tables.read_inventory(spark, base).join(days, "date", "left_semi").dropDuplicates(["date", "store_id", "item_id"])
 
 
 def known_stores(spark: SparkSession, base: str) -> DataFrame:

@@ -111,16 +111,16 @@ FROM f WHERE sales_lag_28 IS NOT NULL
 DEMAND_FEATURES_SQL = features_sql(LONG_SALES_SQL)
 
 
-def demand_features(spark: SparkSession, base: str) -> DataFrame:
-    """The feature table, computed (not stored)."""
-    prices = ingest.prices_by_key(tables.read_sell_prices(spark, base))
-    return features.build_features(common.long_sales_with_calendar(spark, base), prices)
+def demand_features(spark: SparkSession, base: str, by_store: bool = False) -> DataFrame:
+    """The feature table, computed (not stored); with ``by_store``, in ranges of stores and items."""
+    wide, calendar, prices = tables.read_sales_wide(spark, base), tables.read_calendar(spark, base), tables.read_sell_prices(spark, base)
+    return features.build_features(ingest.sales_long_with_prices(wide, calendar, prices, by_store))
 
 
 def build_demand_features(spark: SparkSession, base: str) -> DataFrame:
     """Build the feature table, store it partitioned by store and log its size."""
-    feats = demand_features(spark, base)
-    out = store.publish_and_read(clustered_by_store(feats), spark, "demand_features", ["store_id"], feats.columns)
+    feats = demand_features(spark, base, by_store=True)
+    out = store.publish_and_read(feats, spark, "demand_features", ["store_id"], feats.columns)
     log.info("demand_features rows: %d", out.count())
     return out
 

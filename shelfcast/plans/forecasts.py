@@ -309,6 +309,6 @@ def hierarchy_scaled_error(spark: SparkSession, base: str) -> DataFrame:
     days = hierarchy.past_days(tables.read_calendar(spark, base), wide.columns, common.first_forecast_date(spark, base))
     packed, _ = pack_days(wide.select(*tables.WIDE_ID_COLUMNS, *[d for d, _ in days]))
     pairs = common.forecasts(spark, base).dropna(subset=["actual_sales", "predicted_sales"])
-    series = store.publish_and_read(hierarchy.with_models(dedupe_wide_by_series(packed), pairs), spark, "past_sales")
+    series = store.publish_and_read(hierarchy.with_models(dedupe_wide_by_series(packed, len(days)), pairs), spark, "past_sales")
     prices = ingest.clean_prices(tables.read_sell_prices(spark, base))
     return hierarchy.scaled_errors(series, pairs, [week for _, week in days[-hierarchy.REVENUE_DAYS :]], prices)

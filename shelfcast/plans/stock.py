@@ -36,7 +36,7 @@ FROM s LEFT JOIN lead USING (store_id, item_id) LEFT JOIN cost USING (store_id,
 def ingest_inventory_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Clean daily snapshots, store them partitioned by store."""
     snaps = ingest.clean_snapshots(tables.read_inventory(spark, base))
-    return store.publish_and_read(snaps.repartitionByRange("store_id", "item_id"), spark, "snapshots", ["store_id"], snaps.columns)
+    return store.publish_and_read(snaps, spark, "snapshots", ["store_id"], snaps.columns)
 
 
 INGEST_STOCK_RECEIPTS_SQL = """
@@ -102,7 +102,7 @@ INVENTORY_POLICY_SQL = f"WITH {_POLICY_BASE} SELECT * FROM policy"
 
 def policy_table(spark: SparkSession, base: str, noise: float = 0.0) -> DataFrame:
     forecasts = common.forecasts(spark, base)
-    snaps = common.snapshots_distinct(spark, base)
+    snaps = common.forecast_day_snapshots(spark, base)
     return inventory.inventory_policy(forecasts, snaps, noise=noise)
 
 
@@ -202,7 +202,7 @@ def naive_demand(spark: SparkSession, base: str) -> DataFrame:
 
 def lead_time_demand_noisy(spark: SparkSession, base: str) -> DataFrame:
     """Lead-time demand with a key-hashed normal error of spread = series RMSE."""
-    return inventory.lead_time_demand(common.forecasts(spark, base), common.snapshots_distinct(spark, base))
+    return inventory.lead_time_demand(common.forecasts(spark, base), common.forecast_day_snapshots(spark, base))
 
 
 _ROLLFORWARD_SQL = f"""
