@@ -21,11 +21,12 @@ def counted_units(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.greatest(F.coalesce(F.col(column), F.lit(0)), F.lit(0)).cast("long"))
 
 
-def receipt_holding(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, end_date) -> DataFrame:
+def receipt_holding(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, end_date, tasks: int = 0) -> DataFrame:
     """How long each receipt's units stayed in stock up to ``end_date``, and what that cost.
 
     A series starts with the stock of its first snapshot. Receipts dated after it, up to the end, are followed;
     sales that find no stock are lost. ``snapshots`` holds one daily holding cost per series.
+    ``tasks`` shares the daily rows among that many tasks; 0 leaves it to Spark.
     """
     receipts, sales = counted_units(ledger, "units"), counted_units(long, "sales")
     first = snapshots.groupBy(*SERIES).agg(
@@ -35,7 +36,7 @@ def receipt_holding(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, en
     )
     by_date = Window.partitionBy(*SERIES).orderBy("date")
     later = F.lag("date").over(by_date).isNotNull()
-    book = stock_rollforward(snapshots, receipts, sales, end_date)
+    book = stock_rollforward(snapshots, receipts, sales, end_date, tasks)
     came = F.sum(F.when(F.col("_later"), F.col("received")).otherwise(0)).over(by_date)
     opening = F.first("book_stock").over(by_date)
     days = (

@@ -141,39 +141,48 @@ def daily_receipts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def stock_rollforward(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, end_date) -> DataFrame:
+def spread(rows: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    """Share rows by key among ``tasks`` tasks, if given."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def stock_rollforward(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, end_date, tasks: int = 0) -> DataFrame:
     """Book stock per series and day from its first snapshot to ``end_date``.
 
     S_t = max(0, S_{t-1} + received_t - sold_t) has the closed form
     S_t = C_t - min(0, min_{s<=t} C_s) with C the start stock plus the running
     net flow, so two running window aggregates replace the day-by-day loop.
+    ``tasks`` shares the daily rows among that many tasks; 0 leaves it to Spark.
     """
+    day = [*SERIES, "date"]
     first = snapshots.groupBy(*SERIES).agg(
         F.min("date").alias("_d0"), F.min_by("stock_on_hand", "date").cast("bigint").alias("_s0")
     )
     grid = first.select(
         *SERIES, "_d0", "_s0", F.explode(F.sequence(F.col("_d0"), F.lit(end_date).cast("date"))).alias("date")
     )
-    received = ledger.groupBy(*SERIES, "date").agg(F.sum(F.coalesce("units", F.lit(0))).alias("_in"))
-    sold = long.select(*SERIES, "date", F.col("sales").alias("_out"))
+    received = spread(ledger, tasks, day).groupBy(*day).agg(F.sum(F.coalesce("units", F.lit(0))).alias("_in"))
+    sold = spread(long.select(*day, F.col("sales").alias("_out")), tasks, day)
     rows = (
-        grid.join(received, [*SERIES, "date"], "left")
-        .join(sold, [*SERIES, "date"], "left")
+        spread(grid, tasks, day)
+        .join(received, day, "left")
+        .join(sold, day, "left")
         .withColumn("received", F.coalesce(F.col("_in"), F.lit(0)).cast("bigint"))
         .withColumn("sold", F.coalesce(F.col("_out"), F.lit(0)).cast("bigint"))
     )
     w = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     net = F.when(F.col("date") > F.col("_d0"), F.col("received") - F.col("sold")).otherwise(F.lit(0))
-    rows = rows.withColumn("_c", F.col("_s0") + F.sum(net).over(w))
+    rows = spread(rows, tasks, SERIES).withColumn("_c", F.col("_s0") + F.sum(net).over(w))
     rows = rows.withColumn("book_stock", (F.col("_c") - F.least(F.lit(0), F.min("_c").over(w))).cast("bigint"))
     return rows.select("store_id", "item_id", "date", "received", "sold", "book_stock")
 
 
-def stock_reconciliation(snapshots: DataFrame, book: DataFrame) -> DataFrame:
+def stock_reconciliation(snapshots: DataFrame, book: DataFrame, tasks: int = 0) -> DataFrame:
     """Counted vs book stock for every snapshot after the series' first one."""
+    day = [*SERIES, "date"]
     first = Window.partitionBy(*SERIES)
     later = snapshots.withColumn("_d0", F.min("date").over(first)).where(F.col("date") > F.col("_d0"))
-    joined = later.join(book.select(*SERIES, "date", "book_stock"), [*SERIES, "date"])
+    joined = spread(later, tasks, day).join(spread(book.select(*day, "book_stock"), tasks, day), day)
     diff = F.col("stock_on_hand").cast("bigint") - F.col("book_stock")
     return joined.select(
         "store_id",

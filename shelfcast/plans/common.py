@@ -71,7 +71,20 @@ def first_forecast_date(spark: SparkSession, base: str):
 
 def snapshots_distinct(spark: SparkSession, base: str) -> DataFrame:
     inv = tables.read_inventory(spark, base)
-    return inv.repartition(tasks_for(spark, inv.count()), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+    return inv.repartition(snapshot_tasks(spark, base), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+
+
+def snapshot_tasks(spark: SparkSession, base: str) -> int:
+    """How many tasks share the daily rows of the stock window."""
+    return tasks_for(spark, tables.read_inventory(spark, base).count())
+
+
+def sales_since_first_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Daily sales from the first stock snapshot on; earlier day columns are not read."""
+    wide, calendar = tables.read_sales_wide(spark, base), tables.read_calendar(spark, base)
+    first = tables.read_inventory(spark, base).agg(F.min("date")).first()[0]
+    early = [r.d for r in calendar.where(F.col("date") < F.lit(first)).select("d").collect()]  # one row per calendar day
+    return ingest.sales_long(wide.drop(*early), calendar).select("item_id", "store_id", "date", "sales")
 
 
 def forecast_day_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -237,9 +237,9 @@ STOCK_ROLLFORWARD_SQL = f"WITH {_ROLLFORWARD_SQL} SELECT * FROM book"
 def book_stock(spark: SparkSession, base: str) -> DataFrame:
     snaps = common.snapshots_distinct(spark, base)
     ledger = ingest.receipt_ledger(tables.read_receipts(spark, base))
-    long = common.long_sales(spark, base).select("item_id", "store_id", "date", "sales")
+    long = common.sales_since_first_snapshot(spark, base)
     end = common.last_history_date(spark, base)
-    return inventory.stock_rollforward(snaps, ledger, long, end)
+    return inventory.stock_rollforward(snaps, ledger, long, end, common.snapshot_tasks(spark, base))
 
 
 def stock_rollforward(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +260,7 @@ WHERE s.date > f.d0
 def stock_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Counted vs book stock on every snapshot day after the first."""
     snaps = common.snapshots_distinct(spark, base)
-    return inventory.stock_reconciliation(snaps, book_stock(spark, base))
+    return inventory.stock_reconciliation(snaps, book_stock(spark, base), common.snapshot_tasks(spark, base))
 
 
 STOCKOUT_DAYS_SQL = """
@@ -326,5 +326,5 @@ def receipt_holding_cost(spark: SparkSession, base: str) -> DataFrame:
     """How long each delivery was held until its last unit was sold, oldest stock first, and what that cost."""
     snaps = ingest.clean_snapshots(tables.read_inventory(spark, base))
     ledger = ingest.receipt_ledger(tables.read_receipts(spark, base))
-    long = common.long_sales(spark, base).select("item_id", "store_id", "date", "sales")
-    return holding.receipt_holding(snaps, ledger, long, common.last_recorded_date(spark, base))
+    long = common.sales_since_first_snapshot(spark, base)
+    return holding.receipt_holding(snaps, ledger, long, common.last_recorded_date(spark, base), common.snapshot_tasks(spark, base))
