@@ -1,9 +1,8 @@
 """Demand features, model inputs and time splits.
 
-All per-series features share one window partitioning by (item_id, store_id);
-the month-to-date window partitions more finely (also by year and month), which
-the same partitioning already satisfies, so the feature build moves the packed
-wide rows and the prices, never the long rows.
+All per-series features share one window by (item_id, store_id) in date order,
+so the feature build moves the packed wide rows and the prices, never the long
+rows, and sorts the long rows once.
 """
 
 from __future__ import annotations
@@ -51,37 +50,48 @@ def add_features(rows: DataFrame) -> DataFrame:
     with fewer than two rows).  ``month_to_date_sales`` includes the current
     day, ``month_to_date_sales_prior`` stops the row before it.
 
-    Rolling values are differences of exact running totals, so a row costs the
-    same whatever the length of the frame.
+    Rolling and month-to-date values are differences of exact running totals, so
+    a row costs the same whatever the length of the frame, and one ordering of
+    the series' rows by date serves all columns.
     """
     series = Window.partitionBy(*SERIES).orderBy("date")
-    month = Window.partitionBy(*SERIES, "year", "month").orderBy("date")
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     units = F.col("sales").cast("bigint")
-    totals = {"_n": F.count("sales"), "_sum": F.sum(units), "_squares": F.sum((units * units).cast("decimal(20,0)"))}
-    summed = rows.select("*", *[total.over(so_far).alias(name) for name, total in totals.items()])
+    square = units * units
+    # The sum of squares may exceed a bigint, so its upper and lower bits are added up apart.
+    totals = {"_n": F.count("sales"), "_sum": F.sum(units), "_high": F.sum(F.shiftright(square, 20)), "_low": F.sum(square.bitwiseAND(F.lit(2**20 - 1)))}
+    same_month = [F.lag(c).over(series).eqNullSafe(F.col(c)) for c in ("year", "month")]
+    summed = rows.select("*", *[F.coalesce(total.over(so_far), F.lit(0)).alias(name) for name, total in totals.items()], (~(same_month[0] & same_month[1])).alias("_new_month"))
 
     def rolling(name: str, k: int) -> Column:
         """The total of the ``k`` rows before the current one."""
         until, before = (F.coalesce(F.lag(name, rows_back).over(series), F.lit(0)) for rows_back in (1, k + 1))
         return (until - before).cast("double").alias(f"{name}_{k}")
 
+    today = {"_n": F.col("sales").isNotNull().cast("bigint"), "_sum": F.coalesce(units, F.lit(0))}
     cols = [F.lag("sales", k).over(series).alias(f"sales_lag_{k}") for k in LAGS]
     cols += [rolling(name, k) for name in totals for k in ROLLING]
-    cols.append(
-        F.sum("sales").over(month.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("month_to_date_sales")
-    )
-    cols.append(
-        F.sum("sales").over(month.rowsBetween(Window.unboundedPreceding, -1)).alias("month_to_date_sales_prior")
-    )
-    spread = {k: F.col(f"_n_{k}") * F.col(f"_squares_{k}") - F.col(f"_sum_{k}") * F.col(f"_sum_{k}") for k in ROLLING}
+    cols += [
+        F.last(F.when(F.col("_new_month"), F.col(name) - today[name]), ignorenulls=True).over(so_far).alias(f"{name}_until_month")
+        for name in today
+    ]
+
+    def month_to_date(n: Column, total: Column) -> Column:
+        return F.when(n > F.col("_n_until_month"), total - F.col("_sum_until_month"))
+
+    months = [
+        month_to_date(F.col("_n"), F.col("_sum")).alias("month_to_date_sales"),
+        month_to_date(F.col("_n") - today["_n"], F.col("_sum") - today["_sum"]).alias("month_to_date_sales_prior"),
+    ]
+    squares = {k: F.col(f"_high_{k}") * 2.0**20 + F.col(f"_low_{k}") for k in ROLLING}
+    spread = {k: F.col(f"_n_{k}") * squares[k] - F.col(f"_sum_{k}") * F.col(f"_sum_{k}") for k in ROLLING}
     averages = [F.try_divide(f"_sum_{k}", f"_n_{k}").alias(f"rolling_avg_{k}") for k in ROLLING]
     deviations = [
         F.when(F.col(f"_n_{k}") > 1, F.sqrt(F.greatest(spread[k], F.lit(0.0)) / (F.col(f"_n_{k}") * (F.col(f"_n_{k}") - 1)))).alias(f"rolling_std_{k}")
         for k in ROLLING
     ]
-    helpers = [*totals, *[f"{name}_{k}" for name in totals for k in ROLLING]]
-    return summed.select("*", *cols).select("*", *averages, *deviations).drop(*helpers)
+    helpers = [*totals, "_new_month", *[f"{name}_{k}" for name in totals for k in ROLLING], *[f"{name}_until_month" for name in today]]
+    return summed.select("*", *cols).select("*", *months, *averages, *deviations).drop(*helpers)
 
 
 def build_features(priced: DataFrame) -> DataFrame:

@@ -86,3 +86,18 @@ def test_window_sums_of_a_store_are_added_up_in_few_rows(spark):
     products = windows[:, :-1].T @ windows
     assert [(r.store_id, r.n) for r in found] == [("s", len(windows))]
     np.testing.assert_allclose(found[0].sums, [*products[:, :-1].ravel(), *products[:, -1]])
+
+
+def test_long_rows_are_sorted_once_for_all_features(spark):
+    prices = spark.createDataFrame([("S", "1", 1, 1.0)], tables.SELL_PRICES_SCHEMA)
+    built = features.build_features(ingest.sales_long_with_prices(wide_of(spark, 3, DAYS), calendar_of(spark, DAYS), prices))
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Generate")[0].count("Sort [") == 1
+
+
+def test_month_to_date_starts_anew_and_skips_missing_counts(spark):
+    sales = {dt.date(2020, 1, 30): 4, dt.date(2020, 1, 31): 5, dt.date(2020, 2, 1): None, dt.date(2020, 2, 2): 3, dt.date(2020, 2, 3): 2, dt.date(2021, 2, 1): 7}
+    rows = [("i", "s", n, d, d.month, d.year) for d, n in sales.items()]
+    found = features.add_features(spark.createDataFrame(rows, "item_id string, store_id string, sales long, date date, month int, year int")).orderBy("date").collect()
+    assert [r.month_to_date_sales for r in found] == [4, 9, None, 3, 5, 7]
+    assert [r.month_to_date_sales_prior for r in found] == [None, 4, None, None, 3, None]
