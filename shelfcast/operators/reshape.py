@@ -19,7 +19,7 @@ from shelfcast.sources.tables import WIDE_ID_COLUMNS, day_columns
 
 # Rows of a series-level table that one task sorts and windows without spilling,
 # and the fewest that are worth a task of their own.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 300_000
 LEAST_ROWS_PER_TASK = 100_000
 
 

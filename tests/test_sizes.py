@@ -101,3 +101,7 @@ def test_month_to_date_starts_anew_and_skips_missing_counts(spark):
     found = features.add_features(spark.createDataFrame(rows, "item_id string, store_id string, sales long, date date, month int, year int")).orderBy("date").collect()
     assert [r.month_to_date_sales for r in found] == [4, 9, None, 3, 5, 7]
     assert [r.month_to_date_sales_prior for r in found] == [None, 4, None, None, 3, None]
+
+
+def test_tasks_hold_few_enough_rows_to_sort_in_memory(spark):
+    assert 33_000_000 / reshape.tasks_for(spark, 33_000_000) <= 300_000
