@@ -198,6 +198,7 @@ def stock_reconciliation(snapshots: DataFrame, book: DataFrame, tasks: int = 0)
 def stockout_days(snapshots: DataFrame) -> DataFrame:
     """Per series: snapshot days, zero-stock days, their share, longest zero run, first zero.
 
+    ``snapshots`` has one row per series and day, so days are counted as rows and stay in their tasks.
     Runs are found with the gaps-and-islands trick: on zero days, date minus
     the zero-day rank is constant within a run of consecutive days.
     """
@@ -211,8 +212,8 @@ def stockout_days(snapshots: DataFrame) -> DataFrame:
         .agg(F.max("_len").alias("longest_run"))
     )
     days = snapshots.groupBy(*SERIES).agg(
-        F.countDistinct("date").alias("snapshot_days"),
-        F.countDistinct(F.when(F.col("stock_on_hand") == 0, F.col("date"))).alias("zero_days"),
+        F.count("date").alias("snapshot_days"),
+        F.count(F.when(F.col("stock_on_hand") == 0, F.col("date"))).alias("zero_days"),
         F.min(F.when(F.col("stock_on_hand") == 0, F.col("date"))).alias("first_zero"),
     )
     return days.join(runs, SERIES, "left").select(

@@ -105,3 +105,10 @@ def test_month_to_date_starts_anew_and_skips_missing_counts(spark):
 
 def test_tasks_hold_few_enough_rows_to_sort_in_memory(spark):
     assert 33_000_000 / reshape.tasks_for(spark, 33_000_000) <= 300_000
+
+
+def test_stockout_days_are_counted_where_the_snapshots_lie(spark):
+    rows = [(DAYS[n], "s", "i", stock, 1, 0.1) for n, stock in enumerate([0, 2, 0, 0])]
+    found = inventory.stockout_days(spark.createDataFrame(rows, tables.INVENTORY_SCHEMA).repartition(2, "item_id", "store_id"))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.snapshot_days, r.zero_days, r.longest_run, r.first_zero) for r in found.collect()] == [(4, 3, 2, DAYS[0])]
