@@ -8,10 +8,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import language, mixture, privacy, quality, scoring
+from shelfcast.llm.packing import pack, unpack
 from shelfcast.llm.sampling import sample_per_label
 
 
@@ -184,6 +186,19 @@ def test_scores_hardly_depend_on_blocks_and_parts(docs, monkeypatch):
     assert {r.doc_id: r.score for r in scoring.score_texts(docs, "learned").collect()} == pytest.approx(whole, rel=0.01)
 
 
+def test_a_pair_is_looked_up_once_for_all_blocks(monkeypatch):
+    pairs, looked_up = np.arange(1, 101, dtype=np.uint64) << np.uint64(20), []
+    probing = scoring.least_uses
+    monkeypatch.setattr(scoring, "least_uses", lambda filled, keys, probes: looked_up.extend(keys) or probing(filled, keys, probes))
+    run = [pack(np.diff(pairs, prepend=np.uint64(0)))] * 30
+    uses = [pack(np.full(len(pairs), n % 2)) for n in range(30)]
+    blocks = pa.table({"block": range(30), "part": [0] * 30, "words": run, "words_uses": uses, "pairs": run, "pairs_uses": uses})
+    answers = scoring._answer(12)(blocks)
+    assert sorted(looked_up) == pairs.tolist()
+    levels = np.stack([unpack(a) for a in answers["pairs"].to_pylist()])
+    assert (levels == levels[0]).all() and levels.min() == np.median(levels) == 15
+
+
 def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
