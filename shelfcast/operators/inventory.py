@@ -26,18 +26,30 @@ def _nonneg(c: Column) -> Column:
 def naive_demand(forecasts: DataFrame) -> DataFrame:
     """Previous row's actual per (model, series); missing values get the model mean.
 
-    The model means are one row per model, broadcast after a size check.
+    The model means are one row per model and go to every task, so the forecasts stay where they are.
     """
     by_series = Window.partitionBy("model", *SERIES).orderBy("date")
     means = forecasts.groupBy("model").agg(F.avg("actual_sales").alias("_model_mean"))
     return (
         forecasts.withColumn("_prev", F.lag("actual_sales").over(by_series))
-        .join(means, "model", "left")
+        .join(F.broadcast(means), "model", "left")
         .withColumn("naive", F.coalesce(F.col("_prev"), F.col("_model_mean")))
         .drop("_prev", "_model_mean")
     )
 
 
+def with_terms(forecasts: DataFrame, snapshots: DataFrame, terms: list[str]) -> DataFrame:
+    """Add the ``terms`` of each forecast's series and day; null where there is no snapshot.
+
+    A series' terms meet its forecasts as one map by day. So both tables are joined by series, the layout
+    that the windows over a series need too, and the forecasts are not moved for the days.
+    """
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*terms)))).alias("_terms")
+    series = snapshots.where(F.col("date").isNotNull()).groupBy(*SERIES).agg(by_day)
+    rows = forecasts.join(series, SERIES, "left").withColumn("_terms", F.element_at("_terms", F.col("date")))
+    return rows.select("*", *[F.col(f"_terms.{t}").alias(t) for t in terms]).drop("_terms")
+
+
 POLICY_COLUMNS = [
     "model",
     "date",
@@ -66,8 +78,7 @@ def inventory_policy(forecasts: DataFrame, snapshots: DataFrame, z: float = SERV
     lead-time demand gets a key-hashed normal error of spread noise * rmse.
     Any NULL input leaves the derived values NULL.
     """
-    terms = snapshots.select("date", "item_id", "store_id", "lead_time_days", "daily_holding_cost")
-    rows = forecasts.join(terms, ["date", "item_id", "store_id"], "left")
+    rows = with_terms(forecasts, snapshots, ["lead_time_days", "daily_holding_cost"])
     by_series = Window.partitionBy("model", *SERIES)
     pair = F.col("actual_sales").isNotNull() & F.col("predicted_sales").isNotNull()
     err = F.when(pair, F.col("actual_sales") - F.col("predicted_sales"))
@@ -98,8 +109,7 @@ def lead_time_demand(forecasts: DataFrame, snapshots: DataFrame, seed: int = NOI
     times the series' forecast RMSE, so a rerun or a different partitioning
     gives the same value for every row.
     """
-    terms = snapshots.select("date", "item_id", "store_id", "lead_time_days")
-    rows = forecasts.join(terms, ["date", "item_id", "store_id"], "left")
+    rows = with_terms(forecasts, snapshots, ["lead_time_days"])
     pair = F.col("actual_sales").isNotNull() & F.col("predicted_sales").isNotNull()
     err = F.when(pair, F.col("actual_sales") - F.col("predicted_sales"))
     rows = rows.withColumn("rmse", F.sqrt(F.avg(err * err).over(Window.partitionBy("model", *SERIES))))

@@ -88,9 +88,14 @@ def sales_since_first_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_day_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    """The distinct snapshots of the days that the stored forecasts cover, all that a forecast row can meet."""
-    days = F.broadcast(tables.read_forecast_rows(spark, base).select("date").distinct())  # one row per day
-    return tables.read_inventory(spark, base).join(days, "date", "left_semi").dropDuplicates(["date", "store_id", "item_id"])
+    """The distinct snapshots of the days that the stored forecasts cover, all that a forecast row can meet.
+
+    They are shared by series among as many tasks as the forecasts, so that both meet where they are.
+    """
+    stored = tables.read_forecast_rows(spark, base)
+    days = F.broadcast(stored.select("date").distinct())  # one row per day
+    covered = tables.read_inventory(spark, base).join(days, "date", "left_semi")
+    return covered.repartition(tasks_for(spark, stored.count()), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
 
 
 def known_stores(spark: SparkSession, base: str) -> DataFrame:

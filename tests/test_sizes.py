@@ -112,3 +112,20 @@ def test_stockout_days_are_counted_where_the_snapshots_lie(spark):
     found = inventory.stockout_days(spark.createDataFrame(rows, tables.INVENTORY_SCHEMA).repartition(2, "item_id", "store_id"))
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     assert [(r.snapshot_days, r.zero_days, r.longest_run, r.first_zero) for r in found.collect()] == [(4, 3, 2, DAYS[0])]
+
+
+def test_forecasts_stay_where_they_are_when_they_meet_stock_terms(spark):
+    """Forecasts of two models; one day has no snapshot. Shared by series, they are not moved again."""
+    fc = [(DAYS[n], i, "s", 1.0 + n, 2.0, m) for i in "ab" for m in ("x", "y") for n in range(3)]
+    stock = [(DAYS[n], "s", i, 5, 4 + n, 0.5) for i in "ab" for n in range(2)]
+    forecasts = spark.createDataFrame(fc, tables.FORECAST_ROWS_SCHEMA).repartition(300, "item_id", "store_id")
+    snapshots = spark.createDataFrame(stock, tables.INVENTORY_SCHEMA).repartition(300, "item_id", "store_id")
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    try:
+        for found in (inventory.lead_time_demand(forecasts, snapshots), inventory.with_terms(forecasts, snapshots, ["daily_holding_cost"])):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    rows = inventory.inventory_policy(forecasts, snapshots).where("model = 'x' and item_id = 'a'").orderBy("date").collect()
+    assert [(r.lead_time_days, r.daily_holding_cost) for r in rows] == [(4, 0.5), (5, 0.5), (None, None)]
