@@ -21,7 +21,7 @@ _PLAYED = "array<struct<date:date,received:double,lost_sales:double,closing_stoc
 
 
 def opening_stock(snapshots: DataFrame, first_day) -> DataFrame:
-    """Stock of each series in its latest snapshot before ``first_day``."""
+    """Stock of each series in its latest snapshot before ``first_day``; repeated snapshots make no difference."""
     before = snapshots.where(F.col("date") < F.lit(first_day))
     return before.groupBy(*SERIES).agg(F.max_by("stock_on_hand", "date").cast("double").alias("stock"))
 

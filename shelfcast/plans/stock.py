@@ -167,7 +167,7 @@ SELECT model, policy, item_id, store_id, date, received, lost_sales, closing_sto
 
 def replenishment_simulation(spark: SparkSession, base: str) -> DataFrame:
     """Both reorder policies played through the forecast window; the days and their totals are stored."""
-    opening = replenishment.opening_stock(common.snapshots_distinct(spark, base), common.first_forecast_date(spark, base))
+    opening = replenishment.opening_stock(tables.read_inventory(spark, base), common.first_forecast_date(spark, base))
     played = store.publish_and_read(replenishment.simulate(policy_table(spark, base), opening), spark, "replenishment")
     store.publish(replenishment.totals(played), store.table_root(spark, "replenishment_totals"))
     return played
