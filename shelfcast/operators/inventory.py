@@ -164,35 +164,36 @@ def stock_rollforward(snapshots: DataFrame, ledger: DataFrame, long: DataFrame,
     net flow, so two running window aggregates replace the day-by-day loop.
     ``tasks`` shares the daily rows among that many tasks; 0 leaves it to Spark.
     """
-    day = [*SERIES, "date"]
     first = snapshots.groupBy(*SERIES).agg(
         F.min("date").alias("_d0"), F.min_by("stock_on_hand", "date").cast("bigint").alias("_s0")
     )
     grid = first.select(
-        *SERIES, "_d0", "_s0", F.explode(F.sequence(F.col("_d0"), F.lit(end_date).cast("date"))).alias("date")
+        *SERIES, F.explode(F.sequence(F.col("_d0"), F.lit(end_date).cast("date"))).alias("date"), "_d0", "_s0"
     )
-    received = spread(ledger, tasks, day).groupBy(*day).agg(F.sum(F.coalesce("units", F.lit(0))).alias("_in"))
-    sold = spread(long.select(*day, F.col("sales").alias("_out")), tasks, day)
+    received = ledger.select(*SERIES, "date", F.coalesce("units", F.lit(0)).cast("bigint").alias("received"))
+    sold = long.select(*SERIES, "date", F.col("sales").cast("bigint").alias("sold"))
+    flows = grid.unionByName(received, allowMissingColumns=True).unionByName(sold, allowMissingColumns=True)
+    # Shared by series once, the rows of a day are added up where the running totals need them.
     rows = (
-        spread(grid, tasks, day)
-        .join(received, day, "left")
-        .join(sold, day, "left")
-        .withColumn("received", F.coalesce(F.col("_in"), F.lit(0)).cast("bigint"))
-        .withColumn("sold", F.coalesce(F.col("_out"), F.lit(0)).cast("bigint"))
+        spread(flows, tasks, SERIES)
+        .groupBy(*SERIES, "date")
+        .agg(F.max("_d0").alias("_d0"), F.max("_s0").alias("_s0"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("received", "sold")])
+        .where(F.col("_d0").isNotNull())
     )
     w = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     net = F.when(F.col("date") > F.col("_d0"), F.col("received") - F.col("sold")).otherwise(F.lit(0))
-    rows = spread(rows, tasks, SERIES).withColumn("_c", F.col("_s0") + F.sum(net).over(w))
+    rows = rows.withColumn("_c", F.col("_s0") + F.sum(net).over(w))
     rows = rows.withColumn("book_stock", (F.col("_c") - F.least(F.lit(0), F.min("_c").over(w))).cast("bigint"))
     return rows.select("store_id", "item_id", "date", "received", "sold", "book_stock")
 
 
 def stock_reconciliation(snapshots: DataFrame, book: DataFrame, tasks: int = 0) -> DataFrame:
     """Counted vs book stock for every snapshot after the series' first one."""
-    day = [*SERIES, "date"]
-    first = Window.partitionBy(*SERIES)
-    later = snapshots.withColumn("_d0", F.min("date").over(first)).where(F.col("date") > F.col("_d0"))
-    joined = spread(later, tasks, day).join(spread(book.select(*day, "book_stock"), tasks, day), day)
+    counted = snapshots.select(*SERIES, "date", "stock_on_hand", F.lit(True).alias("_counted"))
+    both = counted.unionByName(book.select(*SERIES, "date", "book_stock", F.lit(True).alias("_booked")), allowMissingColumns=True)
+    days = spread(both, tasks, SERIES).groupBy(*SERIES, "date").agg(*[F.max(c).alias(c) for c in ("stock_on_hand", "book_stock", "_counted", "_booked")])
+    first = F.min(F.when(F.col("_counted"), F.col("date"))).over(Window.partitionBy(*SERIES))
+    joined = days.withColumn("_d0", first).where(F.col("_counted") & F.col("_booked") & (F.col("date") > F.col("_d0")))
     diff = F.col("stock_on_hand").cast("bigint") - F.col("book_stock")
     return joined.select(
         "store_id",

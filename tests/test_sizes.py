@@ -129,3 +129,16 @@ def test_forecasts_stay_where_they_are_when_they_meet_stock_terms(spark):
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     rows = inventory.inventory_policy(forecasts, snapshots).where("model = 'x' and item_id = 'a'").orderBy("date").collect()
     assert [(r.lead_time_days, r.daily_holding_cost) for r in rows] == [(4, 0.5), (5, 0.5), (None, None)]
+
+
+def test_book_stock_moves_the_daily_rows_once(spark):
+    """Sales, receipts and days meet by series; a receipt before the first snapshot does not count."""
+    snaps = spark.createDataFrame([(DAYS[1], "s", "1", 5, 1, 0.1), (DAYS[3], "s", "1", 9, 1, 0.1)], tables.INVENTORY_SCHEMA)
+    ledger = spark.createDataFrame([("s", "1", DAYS[0], 50), ("s", "1", DAYS[2], 7), ("s", "1", DAYS[2], None)], "store_id string, item_id string, date date, units int")
+    long = spark.createDataFrame([("1", "s", d, 1) for d in DAYS[:4]], "item_id string, store_id string, date date, sales long")
+    book = inventory.stock_rollforward(snaps, ledger, long, DAYS[3], 3)
+    plan = book._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert [(r.date, r.received, r.sold, r.book_stock) for r in book.orderBy("date").collect()] == [(DAYS[1], 0, 1, 5), (DAYS[2], 7, 1, 11), (DAYS[3], 0, 1, 10)]
+    found = inventory.stock_reconciliation(snaps, book, 3).collect()
+    assert [(r.date, r.counted, r.book, r.difference, r.mismatch) for r in found] == [(DAYS[3], 9, 10, -1, True)]
