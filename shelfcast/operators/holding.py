@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from shelfcast.functions.exprs import SERIES
-from shelfcast.operators.inventory import stock_rollforward
+from shelfcast.operators.inventory import spread, stock_rollforward
 
 
 def counted_units(rows: DataFrame, column: str) -> DataFrame:
@@ -56,7 +56,7 @@ def receipt_holding(snapshots: DataFrame, ledger: DataFrame, long: DataFrame, en
         ]))
     )
     # Days on which all units before an edge had left come after it, also where the places are equal.
-    rows = edges.withColumn("_day", F.lit(0)).unionByName(days, allowMissingColumns=True)
+    rows = spread(edges.withColumn("_day", F.lit(0)).unionByName(days, allowMissingColumns=True), tasks, SERIES)
     before = Window.partitionBy(*SERIES).orderBy("_place", "_day").rowsBetween(Window.unboundedPreceding, 0)
     gone = F.max(F.when(F.col("_day") == 1, F.col("_place"))).over(Window.partitionBy(*SERIES))
     placed = (
