@@ -21,6 +21,8 @@ from shelfcast.sources.tables import WIDE_ID_COLUMNS, day_columns
 # and the fewest that are worth a task of their own.
 ROWS_PER_TASK = 300_000
 LEAST_ROWS_PER_TASK = 100_000
+# A shuffle into at most this many parts writes its rows as it reads them; one into more parts collects them in memory first.
+DIRECT_PARTS = 200
 
 
 def pack_days(wide: DataFrame, id_cols: list[str] | None = None) -> tuple[DataFrame, list[str]]:
@@ -67,21 +69,28 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, parallel, -(-rows // ROWS_PER_TASK))
 
 
+def share_distinct(rows: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    """Rows with equal ``keys`` once, shared by series among ``tasks`` tasks.
+
+    A well compressed table is read by few tasks, whatever its number of rows. If the rows go to many tasks,
+    they are therefore dealt out in two steps: the first needs no memory, the second starts from small parts.
+    """
+    shared = rows.repartition(min(tasks, DIRECT_PARTS), *SERIES).dropDuplicates(keys)
+    return shared.repartition(tasks, *SERIES) if tasks > DIRECT_PARTS else shared
+
+
 def dedupe_wide_by_series(packed: DataFrame, days: int) -> DataFrame:
     """Drop repeated wide rows, partitioning the rows by series on the way.
 
-    Rows with equal ``id`` are copies, so one shuffle by (item_id, store_id)
+    Rows with equal ``id`` are copies, so sharing the rows by (item_id, store_id)
     both removes them and leaves the data clustered for every per-series window
-    and join that follows: no second shuffle of the long rows is needed.  A
+    and join that follows: the long rows are never shuffled.  A
     packed row later becomes up to ``days`` rows, so the number of tasks follows
     the long rows, not the size of the packed ones.
     """
     tasks = tasks_for(packed.sparkSession, packed.count() * days)
-    return (
-        packed.where(F.col("item_id").isNotNull() & F.col("store_id").isNotNull() & F.col("id").isNotNull())
-        .repartition(tasks, *SERIES)
-        .dropDuplicates(["item_id", "store_id", "id"])
-    )
+    known = packed.where(F.col("item_id").isNotNull() & F.col("store_id").isNotNull() & F.col("id").isNotNull())
+    return share_distinct(known, tasks, ["item_id", "store_id", "id"])
 
 
 def last_recorded_day(wide: DataFrame, columns: list[str]) -> str | None:

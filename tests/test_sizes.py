@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import statistics
 
 import numpy as np
@@ -142,3 +143,19 @@ def test_book_stock_moves_the_daily_rows_once(spark):
     assert [(r.date, r.received, r.sold, r.book_stock) for r in book.orderBy("date").collect()] == [(DAYS[1], 0, 1, 5), (DAYS[2], 7, 1, 11), (DAYS[3], 0, 1, 10)]
     found = inventory.stock_reconciliation(snaps, book, 3).collect()
     assert [(r.date, r.counted, r.book, r.difference, r.mismatch) for r in found] == [(DAYS[3], 9, 10, -1, True)]
+
+
+def shuffles(df):
+    """Numbers of parts that the rows are shuffled into, in the order of the plan."""
+    return [int(n) for n in re.findall(r"Exchange (?:hash|range)partitioning\(.*?, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())]
+
+
+def test_rows_for_many_tasks_are_dealt_out_in_two_steps(spark, monkeypatch):
+    """The first shuffle, from the few tasks that read a table, has few parts."""
+    monkeypatch.setattr(reshape, "DIRECT_PARTS", 3)
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 600)
+    wide = wide_of(spark, 100, DAYS)
+    packed, days = reshape.pack_days(wide.unionByName(wide))
+    series = reshape.dedupe_wide_by_series(packed, len(days))
+    assert shuffles(series) == [20, 3]
+    assert sorted(r.item_id for r in series.collect()) == sorted(map(str, range(100)))
