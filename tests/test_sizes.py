@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.models import sequence
-from shelfcast.operators import features, ingest, inventory, reshape
+from shelfcast.operators import features, ingest, inventory, reshape, sequences
 from shelfcast.sources import tables
 
 DAYS = [dt.date(2020, 1, 1) + dt.timedelta(days=n) for n in range(60)]
@@ -159,3 +159,15 @@ def test_rows_for_many_tasks_are_dealt_out_in_two_steps(spark, monkeypatch):
     series = reshape.dedupe_wide_by_series(packed, len(days))
     assert shuffles(series) == [20, 3]
     assert sorted(r.item_id for r in series.collect()) == sorted(map(str, range(100)))
+
+
+def test_store_constants_go_to_the_daily_rows(spark):
+    """However large the tables are taken to be, the daily rows are not shuffled by store."""
+    rows = spark.createDataFrame([("i", "s", d, n) for n, d in enumerate(DAYS)], "item_id string, store_id string, date date, sales long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scaled = sequences.scale_by_store(rows, 28)
+        assert "SortMergeJoin" not in scaled._jdf.queryExecution().executedPlan().toString()
+        assert {r.mu for r in scaled.collect()} == {15.5}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
