@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from shelfcast.functions.exprs import SERIES, clip_zero
-from shelfcast.operators.reshape import day_names, dedupe_wide_by_series, explode_days, pack_days, tasks_for
+from shelfcast.operators.reshape import DIRECT_PARTS, day_names, dedupe_wide_by_series, explode_days, pack_days, tasks_for
 from shelfcast.sources.tables import WIDE_ID_COLUMNS
 
 LONG_COLUMNS = [*WIDE_ID_COLUMNS, "day_id", "date", "sales"]
@@ -59,9 +59,10 @@ def sales_long_with_prices(wide: DataFrame, calendar: DataFrame, prices: DataFra
     packed, days = pack_days(wide, ["id", *SERIES])
     series = dedupe_wide_by_series(packed, len(days))
     tasks = tasks_for(wide.sparkSession, wide.count() * len(days))
-    weekly = prices_by_key(prices.where(F.col("wm_yr_wk").isNotNull()).repartition(tasks, *SERIES))
+    weekly = prices_by_key(prices.where(F.col("wm_yr_wk").isNotNull()).repartition(min(tasks, DIRECT_PARTS), *SERIES))
     by_week = F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("_prices")
-    series = series.join(weekly.groupBy(*SERIES).agg(by_week), SERIES, "left")
+    weekly = weekly.groupBy(*SERIES).agg(by_week)
+    series = series.join(weekly.repartition(tasks, *SERIES) if tasks > DIRECT_PARTS else weekly, SERIES, "left")
     if by_store:
         series = series.repartitionByRange(tasks, "store_id", "item_id")
     day = (F.array_position(day_names(days), F.col("d")) - 1).cast("int").alias("_day")

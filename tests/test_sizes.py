@@ -171,3 +171,13 @@ def test_store_constants_go_to_the_daily_rows(spark):
         assert {r.mu for r in scaled.collect()} == {15.5}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_prices_for_many_tasks_are_dealt_out_in_few_parts(spark, monkeypatch):
+    for module in (reshape, ingest):
+        monkeypatch.setattr(module, "DIRECT_PARTS", 3)
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 60)
+    prices = spark.createDataFrame([("S", str(i), w, i + w / 10) for i in range(9) for w in range(1, 9)], tables.SELL_PRICES_SCHEMA)
+    long = ingest.sales_long_with_prices(wide_of(spark, 9, DAYS), calendar_of(spark, DAYS), prices)
+    assert sorted(shuffles(long)) == [3, 3, 9, 9]
+    assert long.where("sell_price = item_id + wm_yr_wk / 10").count() == 9 * 56
