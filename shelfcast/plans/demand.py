@@ -252,17 +252,16 @@ UNION ALL SELECT 'feature_rows', (SELECT count(*) FROM ({DEMAND_FEATURES_SQL}))
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts after each stage of the feature job.
 
-    Each count is its own distributed aggregate; the four one-row results are
-    stacked into the report.
+    The long rows and those among them with a calendar date are counted in one
+    pass; the one-row results are stacked into the report.
     """
     wide = tables.read_sales_wide(spark, base)
     long = common.long_sales(spark, base)
     feats = demand_features(spark, base)
     counts = [
         wide.agg(F.count("*").alias("rows")).select(F.lit("wide_rows").alias("stage"), "rows"),
-        long.agg(F.count("*").alias("rows")).select(F.lit("long_rows").alias("stage"), "rows"),
-        long.where(F.col("date").isNotNull()).agg(F.count("*").alias("rows")).select(
-            F.lit("joined_rows").alias("stage"), "rows"
+        long.agg(F.count("*").alias("long_rows"), F.count("date").alias("joined_rows")).selectExpr(
+            "stack(2, 'long_rows', long_rows, 'joined_rows', joined_rows) AS (stage, rows)"
         ),
         feats.agg(F.count("*").alias("rows")).select(F.lit("feature_rows").alias("stage"), "rows"),
     ]

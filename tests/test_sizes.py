@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import sequence
 from shelfcast.operators import features, ingest, inventory, reshape, sequences
+from shelfcast.plans import demand
 from shelfcast.sources import tables
 
 DAYS = [dt.date(2020, 1, 1) + dt.timedelta(days=n) for n in range(60)]
@@ -181,3 +182,8 @@ def test_prices_for_many_tasks_are_dealt_out_in_few_parts(spark, monkeypatch):
     long = ingest.sales_long_with_prices(wide_of(spark, 9, DAYS), calendar_of(spark, DAYS), prices)
     assert sorted(shuffles(long)) == [3, 3, 9, 9]
     assert long.where("sell_price = item_id + wm_yr_wk / 10").count() == 9 * 56
+
+
+def test_long_rows_are_counted_in_one_pass(spark, sf0001):
+    plan = demand.stage_row_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("Generate posexplode") == 2
