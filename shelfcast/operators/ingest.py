@@ -110,10 +110,12 @@ def clean_snapshots(inventory: DataFrame) -> DataFrame:
     ``lead_time_days`` and ``daily_holding_cost`` become the series' most
     frequent non-null value (ties to the smaller); missing days stay missing.
     The rows are moved once, into ranges of (store_id, item_id) that hold whole
-    series, and stay there: the result can be stored by store as it is.
+    series, and stay there: the result can be stored by store as it is. There
+    are few enough ranges that the rows are written to them as they are read.
     """
     known = F.col("date").isNotNull() & F.col("store_id").isNotNull() & F.col("item_id").isNotNull()
-    ranges = inventory.where(known).repartitionByRange(tasks_for(inventory.sparkSession, inventory.count()), "store_id", "item_id")
+    tasks = min(DIRECT_PARTS, tasks_for(inventory.sparkSession, inventory.count()))
+    ranges = inventory.where(known).repartitionByRange(tasks, "store_id", "item_id")
     series = Window.partitionBy(*SERIES)
     return ranges.dropDuplicates(["date", "store_id", "item_id"]).select(
         "date",

@@ -187,3 +187,13 @@ def test_prices_for_many_tasks_are_dealt_out_in_few_parts(spark, monkeypatch):
 def test_long_rows_are_counted_in_one_pass(spark, sf0001):
     plan = demand.stage_row_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[0].count("Generate posexplode") == 2
+
+
+def test_snapshots_are_written_to_few_ranges(spark, monkeypatch):
+    rows = [(DAYS[n], "s", str(i), n, 3, 0.1) for i in range(9) for n in range(20)]
+    snapshots = spark.createDataFrame([*rows, *rows], tables.INVENTORY_SCHEMA)
+    monkeypatch.setattr(ingest, "DIRECT_PARTS", 3)
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 60)
+    clean = ingest.clean_snapshots(snapshots)
+    assert shuffles(clean) == [3]
+    assert sorted(tuple(r) for r in clean.collect()) == sorted(rows)
