@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ingest
-from shelfcast.operators.reshape import densify, last_recorded_day, pack_days, tasks_for
+from shelfcast.operators.reshape import densify, last_recorded_day, pack_days, share_distinct, tasks_for
 from shelfcast.sources import tables
 
 # DuckDB SQL fragments reused by the reference queries of the jobs: the wide
@@ -71,7 +71,7 @@ def first_forecast_date(spark: SparkSession, base: str):
 
 def snapshots_distinct(spark: SparkSession, base: str) -> DataFrame:
     inv = tables.read_inventory(spark, base)
-    return inv.repartition(snapshot_tasks(spark, base), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+    return share_distinct(inv, snapshot_tasks(spark, base), ["date", "store_id", "item_id"])
 
 
 def snapshot_tasks(spark: SparkSession, base: str) -> int:
@@ -95,7 +95,7 @@ def forecast_day_snapshots(spark: SparkSession, base: str) -> DataFrame:
     stored = tables.read_forecast_rows(spark, base)
     days = F.broadcast(stored.select("date").distinct())  # one row per day
     covered = tables.read_inventory(spark, base).join(days, "date", "left_semi")
-    return covered.repartition(tasks_for(spark, stored.count()), "item_id", "store_id").dropDuplicates(["date", "store_id", "item_id"])
+    return share_distinct(covered, tasks_for(spark, stored.count()), ["date", "store_id", "item_id"])
 
 
 def known_stores(spark: SparkSession, base: str) -> DataFrame:
