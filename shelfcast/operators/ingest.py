@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from shelfcast.functions.exprs import SERIES, clip_zero
-from shelfcast.operators.reshape import DIRECT_PARTS, day_names, dedupe_wide_by_series, explode_days, pack_days, tasks_for
+from shelfcast.operators.reshape import DIRECT_PARTS, day_names, dedupe_wide_by_series, explode_days, pack_days, share_distinct, tasks_for
 from shelfcast.sources.tables import WIDE_ID_COLUMNS
 
 LONG_COLUMNS = [*WIDE_ID_COLUMNS, "day_id", "date", "sales"]
@@ -157,7 +157,7 @@ def distinct_forecasts(forecasts: DataFrame) -> DataFrame:
     Rows equal in (model, item_id, store_id, date) are copies.  Shuffling by
     series here lets every later per-series window and join reuse the layout.
     """
-    return forecasts.repartition(tasks_for(forecasts.sparkSession, forecasts.count()), *SERIES).dropDuplicates(FORECAST_KEY)
+    return share_distinct(forecasts, tasks_for(forecasts.sparkSession, forecasts.count()), FORECAST_KEY)
 
 
 def forecast_table(forecasts: DataFrame) -> DataFrame:

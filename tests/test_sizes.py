@@ -197,3 +197,12 @@ def test_snapshots_are_written_to_few_ranges(spark, monkeypatch):
     clean = ingest.clean_snapshots(snapshots)
     assert shuffles(clean) == [3]
     assert sorted(tuple(r) for r in clean.collect()) == sorted(rows)
+
+
+def test_forecasts_for_many_tasks_are_dealt_out_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "DIRECT_PARTS", 3)
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 60)
+    rows = [(d, str(i), "s", 1.0, 2.0, "m") for i in range(9) for d in DAYS[:20]]
+    found = ingest.distinct_forecasts(spark.createDataFrame([*rows, *rows], tables.FORECAST_ROWS_SCHEMA))
+    assert shuffles(found) == [6, 3]
+    assert found.count() == len(rows)
